@@ -57,39 +57,38 @@ def _writer(df: DataFrame, spec: TableSpec, mode: str):
     return w.partitionBy(*spec.partition_by) if spec.partition_by else w
 
 
-def check_partitions(df: DataFrame, spec: TableSpec, allowed: DataFrame) -> None:
-    """Raise when ``df`` holds a row outside the partitions in ``allowed``."""
-    cols = list(spec.partition_by)
-    stray = df.select(*cols).distinct().join(allowed.select(*cols).distinct(), cols, "left_anti")
-    if not stray.isEmpty():
-        raise ValueError(f"rows outside the partitions being written: {stray.limit(5).collect()}")
-
-
 def overwrite_partitions(rows: DataFrame, lake: str, spec: TableSpec, targets: DataFrame) -> None:
     """Replace exactly the partitions listed in ``targets`` with ``rows``.
 
-    ``targets`` holds one row per partition value tuple to replace (small). Rows are
-    checked to fall inside them. Partitions with rows are replaced by a dynamic
-    overwrite, which leaves every other partition alone; listed partitions with no
-    rows are replaced by an empty static overwrite of their own folder, so an empty
-    write clears them.
+    ``targets`` holds one row per partition value tuple to replace; partition values
+    are months, shards or contents, so both lists are small and are taken to the
+    driver before anything is written (a target frame may read the very table being
+    replaced). Rows must fall inside the targets. Partitions with rows are replaced by
+    a dynamic overwrite, which leaves every other partition alone; listed partitions
+    with no rows are replaced by an empty static overwrite of their own folder, so an
+    empty write clears them. The rebalance hint shuffles rows by partition value and
+    lets adaptive execution split an oversized partition across several writer tasks
+    and merge small ones, so file sizes stay even when one month carries a hot class.
     """
     spark = rows.sparkSession
     rows = conform_to(rows, spec.schema)
     cols = list(spec.partition_by)
-    targets = targets.select(*cols).distinct()
-    check_partitions(rows, spec, targets)
+    wanted = {tuple(r) for r in targets.select(*cols).distinct().collect()}
+    present = {tuple(r) for r in rows.select(*cols).distinct().collect()}
+    stray = present - wanted
+    if stray:
+        raise ValueError(f"rows outside the partitions being written: {sorted(stray)[:5]}")
     path = table_path(lake, spec)
-    (
-        _writer(rows.repartition(*[F.col(c) for c in cols]), spec, "overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
-    present = rows.select(*cols).distinct()
-    for r in targets.join(present, cols, "left_anti").collect():
-        sub = "/".join(f"{c}={_partition_text(r[c])}" for c in cols)
-        data_cols = [f for f in spec.schema.fields if f.name not in cols]
-        spark.createDataFrame([], T.StructType(data_cols)).write.mode("overwrite").parquet(f"{path}/{sub}")
+    if present:
+        (
+            _writer(rows.hint("rebalance", *cols), spec, "overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(path)
+        )
+    data_cols = T.StructType([f for f in spec.schema.fields if f.name not in cols])
+    for values in sorted(wanted - present, key=lambda t: tuple(map(str, t))):
+        sub = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(cols, values))
+        spark.createDataFrame([], data_cols).write.mode("overwrite").parquet(f"{path}/{sub}")
 
 
 def _partition_text(value) -> str:
