@@ -104,7 +104,8 @@ def nonempty_check(report_files: DataFrame, report_lines: DataFrame) -> DataFram
     """Downloaded contents with a header but no data line."""
     with_lines = report_lines.select("sha256").distinct()
     d = downloads(report_files).where(F.col("header").isNotNull())
-    return d.select("url", "sha256", "reference_month").distinct().join(with_lines, "sha256", "left_anti")
+    versions = d.select("url", "sha256", "reference_month").distinct()
+    return versions.join(with_lines, "sha256", "left_anti").select("url", "sha256", "reference_month")
 
 
 def _unpivot_counts(wide: DataFrame, names: list[str], value: str) -> DataFrame:

@@ -26,16 +26,54 @@ def source_listing(spark: SparkSession, root: str) -> DataFrame:
     return dl.source_listing(FundData(spark, root).report_files)
 
 
+# Month named by a monthly file's url, in DuckDB SQL.
+URL_MONTH_SQL = "CAST(strptime(regexp_extract(url, '_([0-9]{6})\\.zip$', 1), '%Y%m') AS DATE)"
+
+# Last-seen listing per url in plain SQL, for tests.
+LAST_SEEN_LISTING_SQL = f"""
+SELECT url, {URL_MONTH_SQL} AS reference_month, etag, last_modified, size_bytes
+FROM report_files
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+
 def source_read(spark: SparkSession, root: str) -> DataFrame:
     """Every download, flagged when it received other than the announced byte count."""
     return dl.source_read(FundData(spark, root).report_files)
 
 
+# Short reads in plain SQL over the download log, for tests.
+SHORT_READS_SQL = """
+SELECT DISTINCT fetch_id, url, sha256, size_bytes, bytes_received,
+       bytes_received <> size_bytes AS short_read
+FROM report_files
+"""
+
+
 def zip_extract(spark: SparkSession, root: str) -> DataFrame:
     """Member check of every complete download."""
     return dl.zip_extract(FundData(spark, root).report_files)
 
 
+# Member check of complete downloads in plain SQL, for tests.
+MEMBER_CHECK_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT fetch_id, url, members,
+         'inf_diario_fi_' || strftime({URL_MONTH_SQL}, '%Y%m') || '.csv' AS expected
+  FROM report_files
+  WHERE bytes_received = size_bytes
+), e AS (
+  SELECT fetch_id, url, members,
+         CASE WHEN members IS NULL THEN 'not a zip'
+              WHEN len(members) <> 1 OR members[1] <> expected THEN 'expected exactly ' || expected
+         END AS error
+  FROM d
+)
+SELECT fetch_id, url, CASE WHEN error IS NULL THEN members[1] END AS member, error
+FROM e
+"""
+
+
 def content_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     """SHA-256 of each content's member text (header and lines, CRLF-terminated).
 
@@ -74,17 +112,44 @@ def encoding_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.encoding_check(FundData(spark, root).report_lines)
 
 
+# Contents with non-ASCII data lines in plain SQL, for tests.
+NON_ASCII_CONTENTS_SQL = """
+SELECT sha256, count(*) AS bad_lines, min(line_no) AS first_line_no
+FROM report_lines
+WHERE regexp_matches(line, '[^\\x00-\\x7F]')
+GROUP BY sha256
+"""
+
+
 def layout_detect(spark: SparkSession, root: str) -> DataFrame:
     """Layout version of every content with a header; null when the header is unknown."""
     return checks.layout_detect(FundData(spark, root).report_files)
 
 
+# Layout version per content in plain SQL, for tests; the headers are the two published ones.
+LAYOUT_VERSIONS_SQL = f"""
+SELECT sha256,
+       CAST(CASE WHEN header = '{FUND_DAILY.header_text(1)}' THEN 1
+                 WHEN header = '{FUND_DAILY.header_text(2)}' THEN 2 END AS TINYINT) AS layout_version
+FROM (SELECT DISTINCT sha256, header FROM report_files WHERE header IS NOT NULL)
+"""
+
+
 def nonempty_check(spark: SparkSession, root: str) -> DataFrame:
     """Contents with a header and no data line."""
     d = FundData(spark, root)
     return checks.nonempty_check(d.report_files, d.report_lines)
 
 
+# Header-only contents in plain SQL, for tests.
+HEADER_ONLY_CONTENTS_SQL = f"""
+SELECT DISTINCT f.url, f.sha256, {URL_MONTH_SQL} AS reference_month
+FROM report_files f
+WHERE f.header IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM report_lines l WHERE l.sha256 = f.sha256)
+"""
+
+
 def required_check(spark: SparkSession, root: str) -> DataFrame:
     """Empty values per content and required column."""
     d = FundData(spark, root)

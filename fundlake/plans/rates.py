@@ -53,6 +53,22 @@ def rate_series_load(spark: SparkSession, root: str) -> DataFrame:
     return rates(open_raw(spark, root).rate_series())
 
 
+# Typed, deduplicated rates in plain SQL, for tests.
+TYPED_RATES_SQL = """
+WITH parsed AS (
+  SELECT DISTINCT CAST(series_code AS INTEGER) AS series_code,
+         CAST(try_strptime(data, '%d/%m/%Y') AS DATE) AS ref_date,
+         CASE WHEN regexp_full_match(trim(valor), '-?[0-9]+(\\.[0-9]{1,8})?')
+              THEN CAST(trim(valor) AS DECIMAL(20,8)) END AS value
+  FROM rate_series
+)
+SELECT series_code, ref_date, value
+FROM parsed
+WHERE ref_date IS NOT NULL AND value IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY series_code, ref_date) = 1
+"""
+
+
 def cdi_factor(rate_rows: DataFrame) -> DataFrame:
     """Per calendar month with CDI dates: the number of dates and the compounded return."""
     cdi = rate_rows.where(F.col("series_code") == CDI)
@@ -67,6 +83,18 @@ def cdi_monthly_factor(spark: SparkSession, root: str) -> DataFrame:
     return cdi_factor(rate_series_load(spark, root))
 
 
+# Monthly CDI return in plain SQL over the typed rates, for tests.
+CDI_MONTHLY_RETURN_SQL = f"""
+WITH typed AS ({TYPED_RATES_SQL})
+SELECT CAST(date_trunc('month', ref_date) AS DATE) AS reference_month,
+       count(*) AS days,
+       product(1 + CAST(value AS DOUBLE) / 100) - 1 AS cdi_return
+FROM typed
+WHERE series_code = {CDI}
+GROUP BY 1
+"""
+
+
 def benchmark_factors(rate_rows: DataFrame) -> DataFrame:
     """(benchmark, month, factor) for CDI (compounded daily) and IPCA (monthly percent / 100)."""
     cdi = cdi_factor(rate_rows).select(F.lit("CDI").alias("benchmark"), "reference_month",

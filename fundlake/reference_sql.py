@@ -4,4 +4,15 @@ Each statement is a top-level constant beside its query's code; this module only
 gathers them, for tests that run them in DuckDB over the same raw tables.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from fundlake.plans import intake, rates
+
+ORACLE_SQL: dict[str, str] = {
+    "source_listing": intake.LAST_SEEN_LISTING_SQL,
+    "source_read": intake.SHORT_READS_SQL,
+    "zip_extract": intake.MEMBER_CHECK_SQL,
+    "encoding_check": intake.NON_ASCII_CONTENTS_SQL,
+    "layout_detect": intake.LAYOUT_VERSIONS_SQL,
+    "nonempty_check": intake.HEADER_ONLY_CONTENTS_SQL,
+    "rate_series_load": rates.TYPED_RATES_SQL,
+    "cdi_monthly_factor": rates.CDI_MONTHLY_RETURN_SQL,
+}
