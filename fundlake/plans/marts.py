@@ -55,7 +55,7 @@ def return_outliers(spark: SparkSession, root: str, threshold: float = 0.25) ->
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
     reg = Registry(spark, root)
-    return point_in_time(with_daily_return(reg.data.kept), reg.dim_fund_class())
+    return point_in_time(with_daily_return(reg.data.kept), reg.class_dimension)
 
 
 def fact_fund_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def is_fof() -> F.Column:
 
 def _pit(spark: SparkSession, root: str) -> DataFrame:
     reg = Registry(spark, root)
-    return point_in_time(reg.data.kept, reg.dim_fund_class())
+    return point_in_time(reg.data.kept, reg.class_dimension)
 
 
 def industry_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +232,7 @@ def retail_participation(spark: SparkSession, root: str) -> DataFrame:
     reg = Registry(spark, root)
     ends = month_end(reg.data.kept.select(*KEY, "reference_month", "shareholders", "quota_value", "net_assets",
                                           "net_flow"))
-    p = point_in_time(ends, reg.dim_fund_class())
+    p = point_in_time(ends, reg.class_dimension)
     per = p.groupBy("reference_month", "classificacao", "publico_alvo").agg(
         F.sum("shareholders").cast("bigint").alias("shareholders")
     )
@@ -275,7 +275,7 @@ def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
     r1 = period_returns(kept, 1, "return_1m")
     r12 = period_returns(kept, 12, "return_12m")
     ends = month_end(kept.select(*KEY, "reference_month", "quota_value", "net_assets", "net_flow"))
-    p = point_in_time(ends, reg.dim_fund_class())
+    p = point_in_time(ends, reg.class_dimension)
     names = F.create_map(*[F.lit(x) for kv in BENCHMARK_NAMES.items() for x in kv])
     bench = p.select(*SERIES, "reference_month", F.element_at(names, F.col("indicador_desempenho")).alias("benchmark"))
     bench = bench.where(F.col("benchmark").isNotNull())

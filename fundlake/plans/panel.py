@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.contracts import BRONZE_SCHEMA, SILVER_SCHEMA
+from fundlake.operators import tables
 from fundlake.plans.bronze import BronzeInputs
 from fundlake.plans.silver import SilverInputs
+from fundlake.session import new_lake
 from fundlake.sources.raw import RawTables, open_raw
 
 
@@ -49,8 +51,15 @@ class FundData:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Silver's kept rows, in the 13 declared columns."""
-        return self.silver.kept.select(*SILVER_SCHEMA.fieldNames())
+        """Silver's kept rows, in the 13 declared columns, written once and read back.
+
+        Every mart reads the panel several times (month ends, previous months, point
+        in time); staging it as a table in the shared checkpoint folder runs the
+        raw-to-silver derivation once instead of once per reference, and later reads
+        prune columns at the Parquet scan.
+        """
+        rows = self.silver.kept.select(*SILVER_SCHEMA.fieldNames())
+        return tables.materialize(rows, new_lake(self.spark, "stage"), "kept")
 
     def url_of_unit(self) -> DataFrame:
         """(reference_month, shard) -> url of every downloaded monthly file."""

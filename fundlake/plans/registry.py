@@ -8,7 +8,7 @@ collapsed into maximal runs of equal values.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,6 +131,15 @@ class Registry:
         )
         return history(rows, self.snapshots(), "id_registro_classe", CLASS_TRACKED + FUND_TRACKED)
 
+    @cached_property
+    def class_dimension(self) -> DataFrame:
+        """``dim_fund_class`` written once to the shared checkpoint folder and read back.
+
+        Marts join the dimension several times in one plan; staging it builds the
+        history from the snapshots once.
+        """
+        return tables.materialize(self.dim_fund_class(), new_lake(self.data.spark, "stage"), "dim-fund-class")
+
 
 # ---- queries ---------------------------------------------------------------------
 
@@ -301,7 +310,7 @@ def point_in_time(kept: DataFrame, dim: DataFrame) -> DataFrame:
 
 def pit_rows(spark: SparkSession, root: str) -> DataFrame:
     reg = Registry(spark, root)
-    return point_in_time(reg.data.kept, reg.dim_fund_class())
+    return point_in_time(reg.data.kept, reg.class_dimension)
 
 
 def point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
