@@ -240,6 +240,87 @@ def registry_changes(spark: SparkSession, root: str) -> DataFrame:
                                          for c in ("added", "removed", "changed", "unchanged")])
 
 
+# Registry text in DuckDB SQL: NFC-composed, white space squeezed and trimmed, upper case.
+def _normalized_sql(c: str) -> str:
+    squeezed = f"regexp_replace(nfc_normalize({c}), '[\\s\\x{{85}}\\p{{Z}}]+', ' ', 'g')"
+    return f"upper(regexp_replace({squeezed}, '^ | $', '', 'g'))"
+
+
+# Class rows, one per (class, snapshot) with a single value set, and the snapshot
+# positions, as DuckDB common table expressions.
+CLASS_ROWS_CTE_SQL = f"""
+norm AS (
+  SELECT DISTINCT id_registro_classe, snapshot_date,
+         {", ".join(f"{_normalized_sql(c)} AS {c}" for c in CLASS_TRACKED)}
+  FROM registry_classes
+), class_rows AS (
+  SELECT * FROM norm
+  QUALIFY count(*) OVER (PARTITION BY id_registro_classe, snapshot_date) = 1
+), snaps AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS snap
+  FROM (SELECT DISTINCT snapshot_date FROM registry_classes)
+)
+"""
+
+_CLASS_VALUES = ", ".join(CLASS_TRACKED)
+
+# Type-2 class history in plain SQL: a run starts at an id's first snapshot, after a
+# missing snapshot, or where any tracked value changes (nulls compare equal).
+CLASS_HISTORY_SQL = f"""
+WITH {CLASS_ROWS_CTE_SQL},
+marked AS (
+  SELECT r.*, s.snap,
+         CASE WHEN lag(s.snap) OVER w IS NULL OR lag(s.snap) OVER w <> s.snap - 1
+                   OR lag(ROW({_CLASS_VALUES})) OVER w IS DISTINCT FROM ROW({_CLASS_VALUES})
+              THEN 1 ELSE 0 END AS new_run
+  FROM class_rows r JOIN snaps s USING (snapshot_date)
+  WINDOW w AS (PARTITION BY r.id_registro_classe ORDER BY s.snap)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY id_registro_classe ORDER BY snap
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM marked
+), grouped AS (
+  SELECT id_registro_classe, run, min(snapshot_date) AS valid_from, max(snap) AS last_snap,
+         {", ".join(f"min({c}) AS {c}" for c in CLASS_TRACKED)}
+  FROM runs GROUP BY id_registro_classe, run
+)
+SELECT g.id_registro_classe, g.valid_from, n.snapshot_date AS valid_to, n.snapshot_date IS NULL AS is_current,
+       {", ".join(f"g.{c}" for c in CLASS_TRACKED)}
+FROM grouped g LEFT JOIN snaps n ON n.snap = g.last_snap + 1
+"""
+
+# Added, removed, changed and unchanged classes per snapshot in plain SQL.
+REGISTRY_CHANGES_SQL = f"""
+WITH {CLASS_ROWS_CTE_SQL},
+cur AS (
+  SELECT r.id_registro_classe, s.snap, ROW({_CLASS_VALUES}) AS v
+  FROM class_rows r JOIN snaps s USING (snapshot_date)
+), prev AS (
+  SELECT c.id_registro_classe, c.snap + 1 AS snap, c.v
+  FROM cur c WHERE c.snap + 1 IN (SELECT snap FROM snaps)
+), paired AS (
+  SELECT coalesce(c.snap, p.snap) AS snap, c.v AS cur_v, p.v AS prev_v,
+         c.id_registro_classe IS NOT NULL AS in_cur, p.id_registro_classe IS NOT NULL AS in_prev
+  FROM cur c FULL JOIN prev p ON c.id_registro_classe = p.id_registro_classe AND c.snap = p.snap
+)
+SELECT s.snapshot_date,
+       CAST(count(*) FILTER (WHERE in_cur AND NOT in_prev) AS BIGINT) AS added,
+       CAST(count(*) FILTER (WHERE in_prev AND NOT in_cur) AS BIGINT) AS removed,
+       CAST(count(*) FILTER (WHERE in_cur AND in_prev AND cur_v IS DISTINCT FROM prev_v) AS BIGINT) AS changed,
+       CAST(count(*) FILTER (WHERE in_cur AND in_prev AND cur_v IS NOT DISTINCT FROM prev_v) AS BIGINT) AS unchanged
+FROM snaps s LEFT JOIN paired p ON p.snap = s.snap
+GROUP BY s.snapshot_date
+"""
+
+# Latest state of every class in plain SQL: its values at its last clean snapshot.
+REGISTRY_LATEST_SQL = f"""
+WITH {CLASS_ROWS_CTE_SQL}
+SELECT id_registro_classe, snapshot_date AS last_snapshot_date, {_CLASS_VALUES}
+FROM class_rows
+QUALIFY row_number() OVER (PARTITION BY id_registro_classe ORDER BY snapshot_date DESC) = 1
+"""
+
+
 def registry_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest known state of every class, cancelled ones included."""
     reg = Registry(spark, root)

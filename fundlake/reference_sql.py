@@ -4,7 +4,7 @@ Each statement is a top-level constant beside its query's code; this module only
 gathers them, for tests that run them in DuckDB over the same raw tables.
 """
 
-from fundlake.plans import intake, rates
+from fundlake.plans import intake, rates, registry
 
 ORACLE_SQL: dict[str, str] = {
     "source_listing": intake.LAST_SEEN_LISTING_SQL,
@@ -15,4 +15,7 @@ ORACLE_SQL: dict[str, str] = {
     "nonempty_check": intake.HEADER_ONLY_CONTENTS_SQL,
     "rate_series_load": rates.TYPED_RATES_SQL,
     "cdi_monthly_factor": rates.CDI_MONTHLY_RETURN_SQL,
+    "scd2_history": registry.CLASS_HISTORY_SQL,
+    "registry_changes": registry.REGISTRY_CHANGES_SQL,
+    "registry_latest": registry.REGISTRY_LATEST_SQL,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from fundlake.plans import intake, rates
+from fundlake.plans import intake, rates, registry
 from fundlake.reference_sql import ORACLE_SQL
 
 QUERIES = {
@@ -22,6 +22,9 @@ QUERIES = {
     "nonempty_check": intake.nonempty_check,
     "rate_series_load": rates.rate_series_load,
     "cdi_monthly_factor": rates.cdi_monthly_factor,
+    "scd2_history": registry.scd2_history,
+    "registry_changes": registry.registry_changes,
+    "registry_latest": registry.registry_latest,
 }
 TABLES = ("report_files", "report_lines", "rate_series", "registry_funds", "registry_classes",
           "registry_subclasses")
