@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.contracts import DISCARD_EXACT, DISCARD_SCHEMA, DISCARD_SUPERSEDED, SILVER_SCHEMA
+from fundlake.contracts import DISCARD_EXACT, DISCARD_SCHEMA, DISCARD_SUPERSEDED, FUND_DAILY, SILVER_SCHEMA
 from fundlake.operators import conform as cf
 from fundlake.operators import dedup
 from fundlake.plans.panel import FundData
@@ -173,3 +173,132 @@ def weekdays_upto(d: F.Column) -> F.Column:
     weeks = F.floor(n / 7)
     rest = n - weeks * 7
     return weeks * 5 + F.least(rest + 1, F.lit(5))
+
+
+# ---- reference SQL ---------------------------------------------------------------
+# Plain DuckDB SQL over the raw tables, stating the panel's rows step by step for
+# tests: bronze lines of each url's latest valid download, the conformed rows, the
+# kept rows of the duplicate resolution and the monthly figure.
+
+_MONTH_OF_URL = "CAST(strptime(regexp_extract(url, '_([0-9]{6})\\.zip$', 1), '%Y%m') AS DATE)"
+_MONEY = "'-?[0-9]+(\\.[0-9]{1,2})?'"
+_QUOTA = "'-?[0-9]+(\\.[0-9]{1,12})?'"
+# Field of each canonical column in a split line; ``o`` is 1 for the second layout,
+# whose third field is the subclass, and 0 for the first.
+_FIELD = {
+    "tp": "f[1]", "cnpj": "f[2]", "sub": "CASE WHEN o = 1 THEN f[3] END", "dt": "f[3 + o]",
+    "total": "f[4 + o]", "quota": "f[5 + o]", "pl": "f[6 + o]", "captc": "f[7 + o]", "resg": "f[8 + o]",
+    "cotst": "f[9 + o]",
+}
+_LINE_OK = f"""(
+  regexp_full_match(line, '[\\x00-\\x7F]*')
+  AND len(f) = 9 + o
+  AND {" AND ".join(f"{_FIELD[c]} <> ''" for c in _FIELD if c != "sub")}
+  AND regexp_full_match({_FIELD["dt"]}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND date_trunc('month', try_strptime({_FIELD["dt"]}, '%Y-%m-%d')) = reference_month
+  AND {" AND ".join(f"regexp_full_match({_FIELD[c]}, {_MONEY})" for c in ("total", "pl", "captc", "resg"))}
+  AND regexp_full_match({_FIELD["quota"]}, {_QUOTA})
+  AND regexp_full_match({_FIELD["cotst"]}, '[0-9]+')
+)"""
+
+BRONZE_ROWS_SQL = f"""
+WITH dl AS (
+  SELECT DISTINCT fetch_id, url, fetched_at, bytes_received, size_bytes, members, header, sha256,
+         {_MONTH_OF_URL} AS reference_month
+  FROM report_files
+), versioned AS (
+  SELECT *, CASE WHEN header = '{FUND_DAILY.header_text(1)}' THEN 1
+                 WHEN header = '{FUND_DAILY.header_text(2)}' THEN 2 END AS layout_version
+  FROM dl
+), lines AS (
+  SELECT DISTINCT sha256, line_no, line FROM report_lines
+), content_ok AS (
+  SELECT v.sha256, v.layout_version, v.reference_month, bool_and({_LINE_OK}) AS ok
+  FROM (SELECT DISTINCT sha256, layout_version, reference_month FROM versioned
+        WHERE layout_version IS NOT NULL) v
+  JOIN (SELECT sha256, line, string_split(line, ';') AS f FROM lines) l USING (sha256),
+  LATERAL (SELECT v.layout_version - 1 AS o)
+  GROUP BY ALL
+), latest AS (
+  SELECT d.url, d.sha256, d.layout_version, d.reference_month
+  FROM versioned d
+  JOIN content_ok c USING (sha256, layout_version, reference_month)
+  WHERE c.ok AND d.bytes_received = d.size_bytes
+    AND d.members = ['inf_diario_fi_' || strftime(d.reference_month, '%Y%m') || '.csv']
+  QUALIFY row_number() OVER (PARTITION BY d.url ORDER BY d.fetched_at DESC, d.fetch_id DESC) = 1
+), fields AS (
+  SELECT t.*, l.line_no, string_split(l.line, ';') AS f, t.layout_version - 1 AS o
+  FROM latest t JOIN lines l USING (sha256)
+)
+SELECT {_FIELD["tp"]} AS tp_fundo_classe, {_FIELD["cnpj"]} AS cnpj_fundo_classe,
+       nullif({_FIELD["sub"]}, '') AS id_subclasse, CAST({_FIELD["dt"]} AS DATE) AS dt_comptc,
+       CAST({_FIELD["total"]} AS DECIMAL(38,2)) AS vl_total, CAST({_FIELD["quota"]} AS DECIMAL(38,12)) AS vl_quota,
+       CAST({_FIELD["pl"]} AS DECIMAL(38,2)) AS vl_patrim_liq, CAST({_FIELD["captc"]} AS DECIMAL(38,2)) AS captc_dia,
+       CAST({_FIELD["resg"]} AS DECIMAL(38,2)) AS resg_dia, CAST({_FIELD["cotst"]} AS BIGINT) AS nr_cotst,
+       CAST(layout_version AS TINYINT) AS layout_version, reference_month, sha256 AS source_sha256
+FROM fields
+"""
+
+CONFORMED_ROWS_SQL = f"""
+SELECT regexp_replace(cnpj_fundo_classe, '[^0-9]', '', 'g') AS fund_class_cnpj, id_subclasse AS subclass_id,
+       dt_comptc AS report_date, tp_fundo_classe AS fund_type, vl_total AS total_assets, vl_quota AS quota_value,
+       vl_patrim_liq AS net_assets, captc_dia AS subscriptions, resg_dia AS redemptions,
+       CAST(captc_dia - resg_dia AS DECIMAL(38,2)) AS net_flow, nr_cotst AS shareholders, reference_month,
+       source_sha256
+FROM ({BRONZE_ROWS_SQL})
+"""
+
+_FIGURES = "total_assets, quota_value, net_assets, subscriptions, redemptions, shareholders"
+
+# Kept rows before any file is failed: conflicting keys (differing figures without
+# exactly one class-level variant and no unknown label) give none; otherwise the
+# first row by tier, type label and figures.
+KEPT_ROWS_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN fund_type IN ('CLASSES - FIF', 'CLASSE FIF/FAPI') THEN 0
+                 WHEN fund_type IN ('FI', 'FAPI') THEN 1 ELSE 2 END AS tier
+  FROM ({CONFORMED_ROWS_SQL})
+), keys AS (
+  SELECT fund_class_cnpj, subclass_id, report_date,
+         count(DISTINCT ROW({_FIGURES})) > 1 AS differ,
+         count(DISTINCT ROW(fund_type, {_FIGURES})) FILTER (WHERE tier = 0) AS class_variants,
+         max(tier) AS worst_tier
+  FROM c GROUP BY ALL
+)
+SELECT c.fund_class_cnpj, c.subclass_id, c.report_date, fund_type, total_assets, quota_value, net_assets,
+       subscriptions, redemptions, net_flow, shareholders, reference_month, source_sha256
+FROM c JOIN keys k ON c.fund_class_cnpj IS NOT DISTINCT FROM k.fund_class_cnpj
+  AND c.subclass_id IS NOT DISTINCT FROM k.subclass_id AND c.report_date IS NOT DISTINCT FROM k.report_date
+WHERE NOT (k.differ AND (k.class_variants <> 1 OR k.worst_tier = 2))
+QUALIFY row_number() OVER (PARTITION BY c.fund_class_cnpj, c.subclass_id, c.report_date
+                           ORDER BY tier, fund_type, {_FIGURES}) = 1
+"""
+
+# Monthly kept reports and net flow, over the kept rows of files that did not fail:
+# a file fails when one of its CNPJs is not 14 digits or one of its keys conflicts.
+MONTHLY_NET_FLOW_SQL = f"""
+WITH c AS (
+  SELECT *, CASE WHEN fund_type IN ('CLASSES - FIF', 'CLASSE FIF/FAPI') THEN 0
+                 WHEN fund_type IN ('FI', 'FAPI') THEN 1 ELSE 2 END AS tier
+  FROM ({CONFORMED_ROWS_SQL})
+), bad_files AS (
+  SELECT DISTINCT source_sha256 FROM c WHERE NOT regexp_full_match(fund_class_cnpj, '[0-9]{{14}}')
+), ok AS (
+  SELECT * FROM c WHERE source_sha256 NOT IN (SELECT source_sha256 FROM bad_files)
+), keys AS (
+  SELECT fund_class_cnpj, subclass_id, report_date,
+         count(DISTINCT ROW({_FIGURES})) > 1
+           AND (count(DISTINCT ROW(fund_type, {_FIGURES})) FILTER (WHERE tier = 0) <> 1 OR max(tier) = 2) AS conflict,
+         list(DISTINCT source_sha256) AS files
+  FROM ok GROUP BY ALL
+), failed AS (
+  SELECT DISTINCT unnest(files) AS source_sha256 FROM keys WHERE conflict
+), kept AS (
+  SELECT * FROM ok
+  WHERE source_sha256 NOT IN (SELECT source_sha256 FROM failed)
+  QUALIFY row_number() OVER (PARTITION BY fund_class_cnpj, subclass_id, report_date
+                             ORDER BY tier, fund_type, {_FIGURES}) = 1
+)
+SELECT reference_month, count(*) AS reports, CAST(sum(net_flow) AS DECIMAL(38,2)) AS net_flow
+FROM kept GROUP BY reference_month
+"""

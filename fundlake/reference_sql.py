@@ -4,7 +4,7 @@ Each statement is a top-level constant beside its query's code; this module only
 gathers them, for tests that run them in DuckDB over the same raw tables.
 """
 
-from fundlake.plans import intake, rates, registry
+from fundlake.plans import dedup_reports, intake, rates, registry
 
 ORACLE_SQL: dict[str, str] = {
     "source_listing": intake.LAST_SEEN_LISTING_SQL,
@@ -18,4 +18,7 @@ ORACLE_SQL: dict[str, str] = {
     "scd2_history": registry.CLASS_HISTORY_SQL,
     "registry_changes": registry.REGISTRY_CHANGES_SQL,
     "registry_latest": registry.REGISTRY_LATEST_SQL,
+    "conform_rename": dedup_reports.CONFORMED_ROWS_SQL,
+    "kept_rows": dedup_reports.KEPT_ROWS_SQL,
+    "monthly_net_flow": dedup_reports.MONTHLY_NET_FLOW_SQL,
 }

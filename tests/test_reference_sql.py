@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from fundlake.plans import intake, rates, registry
+from fundlake.plans import dedup_reports, intake, rates, registry
 from fundlake.reference_sql import ORACLE_SQL
 
 QUERIES = {
@@ -25,6 +25,9 @@ QUERIES = {
     "scd2_history": registry.scd2_history,
     "registry_changes": registry.registry_changes,
     "registry_latest": registry.registry_latest,
+    "conform_rename": dedup_reports.conform_rename,
+    "kept_rows": dedup_reports.kept_rows,
+    "monthly_net_flow": dedup_reports.monthly_net_flow,
 }
 TABLES = ("report_files", "report_lines", "rate_series", "registry_funds", "registry_classes",
           "registry_subclasses")
