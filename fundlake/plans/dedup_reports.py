@@ -274,9 +274,9 @@ QUALIFY row_number() OVER (PARTITION BY c.fund_class_cnpj, c.subclass_id, c.repo
                            ORDER BY tier, fund_type, {_FIGURES}) = 1
 """
 
-# Monthly kept reports and net flow, over the kept rows of files that did not fail:
-# a file fails when one of its CNPJs is not 14 digits or one of its keys conflicts.
-MONTHLY_NET_FLOW_SQL = f"""
+# Silver's kept rows in plain SQL: the kept rows of files that did not fail, where a
+# file fails when one of its CNPJs is not 14 digits or one of its keys conflicts.
+SILVER_KEPT_SQL = f"""
 WITH c AS (
   SELECT *, CASE WHEN fund_type IN ('CLASSES - FIF', 'CLASSE FIF/FAPI') THEN 0
                  WHEN fund_type IN ('FI', 'FAPI') THEN 1 ELSE 2 END AS tier
@@ -293,12 +293,24 @@ WITH c AS (
   FROM ok GROUP BY ALL
 ), failed AS (
   SELECT DISTINCT unnest(files) AS source_sha256 FROM keys WHERE conflict
-), kept AS (
-  SELECT * FROM ok
-  WHERE source_sha256 NOT IN (SELECT source_sha256 FROM failed)
-  QUALIFY row_number() OVER (PARTITION BY fund_class_cnpj, subclass_id, report_date
-                             ORDER BY tier, fund_type, {_FIGURES}) = 1
 )
+SELECT fund_class_cnpj, subclass_id, report_date, fund_type, total_assets, quota_value, net_assets,
+       subscriptions, redemptions, net_flow, shareholders, reference_month, source_sha256
+FROM ok
+WHERE source_sha256 NOT IN (SELECT source_sha256 FROM failed)
+QUALIFY row_number() OVER (PARTITION BY fund_class_cnpj, subclass_id, report_date
+                           ORDER BY tier, fund_type, {_FIGURES}) = 1
+"""
+
+# Monthly kept reports and their exact net flow.
+MONTHLY_NET_FLOW_SQL = f"""
 SELECT reference_month, count(*) AS reports, CAST(sum(net_flow) AS DECIMAL(38,2)) AS net_flow
-FROM kept GROUP BY reference_month
+FROM ({SILVER_KEPT_SQL}) GROUP BY reference_month
+"""
+
+# Monthly kept reports and how many carry negative net assets or quotas.
+NEGATIVE_VALUES_SQL = f"""
+SELECT reference_month, count(*) AS reports, count(*) FILTER (WHERE net_assets < 0) AS negative_net_assets,
+       count(*) FILTER (WHERE quota_value < 0) AS negative_quota
+FROM ({SILVER_KEPT_SQL}) GROUP BY reference_month
 """

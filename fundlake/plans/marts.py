@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from fundlake.contracts import FUND_DAILY_TYPES, TableSpec, _schema
 from fundlake.operators import tables
 from fundlake.operators.merge import upsert
+from fundlake.plans.dedup_reports import SILVER_KEPT_SQL
 from fundlake.plans.panel import FundData
 from fundlake.plans.rates import benchmark_factors, rates
 from fundlake.plans.registry import Registry, point_in_time
@@ -332,3 +333,53 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
         F.quarter("date").alias("quarter"), F.weekday("date").alias("weekday"),
         (F.weekday("date") < 5).alias("is_weekday"), F.trunc("date", "month").alias("month_start"),
     )
+
+
+# ---- reference SQL ---------------------------------------------------------------
+# Plain DuckDB SQL over the raw tables for the marts read straight off the kept panel.
+
+DAILY_RETURN_SQL = f"""
+SELECT fund_class_cnpj, subclass_id, report_date, quota_value,
+       lag(report_date) OVER w AS previous_report_date, lag(quota_value) OVER w AS previous_quota,
+       CASE WHEN lag(quota_value) OVER w <> 0
+            THEN CAST(quota_value AS DOUBLE) / CAST(lag(quota_value) OVER w AS DOUBLE) - 1 END AS daily_return
+FROM ({SILVER_KEPT_SQL})
+WINDOW w AS (PARTITION BY fund_class_cnpj, subclass_id ORDER BY report_date)
+"""
+
+# Each series' quota at its latest report of every month.
+_MONTH_QUOTAS_SQL = f"""
+SELECT fund_class_cnpj, subclass_id, reference_month, arg_max(quota_value, report_date) AS quota
+FROM ({SILVER_KEPT_SQL}) GROUP BY ALL
+"""
+
+
+def _period_return_sql(months: int, name: str) -> str:
+    return f"""
+WITH q AS ({_MONTH_QUOTAS_SQL})
+SELECT a.fund_class_cnpj, a.subclass_id, a.reference_month,
+       CASE WHEN b.quota <> 0 THEN CAST(a.quota AS DOUBLE) / CAST(b.quota AS DOUBLE) - 1 END AS {name}
+FROM q a JOIN q b
+  ON a.fund_class_cnpj IS NOT DISTINCT FROM b.fund_class_cnpj AND a.subclass_id IS NOT DISTINCT FROM b.subclass_id
+ AND b.reference_month = CAST(a.reference_month - INTERVAL {months} MONTH AS DATE)
+"""
+
+
+MONTHLY_RETURN_SQL = _period_return_sql(1, "return_1m")
+TWELVE_MONTH_RETURN_SQL = _period_return_sql(12, "return_12m")
+
+# Series active, started and stopped per month.
+SERIES_LIFECYCLE_SQL = f"""
+WITH k AS ({SILVER_KEPT_SQL}),
+s AS (
+  SELECT fund_class_cnpj, subclass_id, date_trunc('month', min(report_date)) AS first_m,
+         date_trunc('month', max(report_date)) AS last_m
+  FROM k GROUP BY ALL
+), months AS (
+  SELECT reference_month, count(DISTINCT ROW(fund_class_cnpj, subclass_id)) AS active FROM k GROUP BY ALL
+)
+SELECT m.reference_month, m.active,
+       (SELECT count(*) FROM s WHERE s.first_m = m.reference_month) AS started,
+       (SELECT count(*) FROM s WHERE s.last_m = m.reference_month) AS stopped
+FROM months m
+"""

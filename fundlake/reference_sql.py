@@ -4,7 +4,7 @@ Each statement is a top-level constant beside its query's code; this module only
 gathers them, for tests that run them in DuckDB over the same raw tables.
 """
 
-from fundlake.plans import dedup_reports, intake, rates, registry
+from fundlake.plans import dedup_reports, intake, marts, rates, registry
 
 ORACLE_SQL: dict[str, str] = {
     "source_listing": intake.LAST_SEEN_LISTING_SQL,
@@ -21,4 +21,9 @@ ORACLE_SQL: dict[str, str] = {
     "conform_rename": dedup_reports.CONFORMED_ROWS_SQL,
     "kept_rows": dedup_reports.KEPT_ROWS_SQL,
     "monthly_net_flow": dedup_reports.MONTHLY_NET_FLOW_SQL,
+    "negative_value_flags": dedup_reports.NEGATIVE_VALUES_SQL,
+    "fact_daily_return": marts.DAILY_RETURN_SQL,
+    "monthly_class_return": marts.MONTHLY_RETURN_SQL,
+    "twelve_month_return": marts.TWELVE_MONTH_RETURN_SQL,
+    "series_lifecycle": marts.SERIES_LIFECYCLE_SQL,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from fundlake.plans import dedup_reports, intake, rates, registry
+from fundlake.plans import dedup_reports, intake, marts, rates, registry
 from fundlake.reference_sql import ORACLE_SQL
 
 QUERIES = {
@@ -28,6 +28,11 @@ QUERIES = {
     "conform_rename": dedup_reports.conform_rename,
     "kept_rows": dedup_reports.kept_rows,
     "monthly_net_flow": dedup_reports.monthly_net_flow,
+    "negative_value_flags": dedup_reports.negative_value_flags,
+    "fact_daily_return": marts.fact_daily_return,
+    "monthly_class_return": marts.monthly_class_return,
+    "twelve_month_return": marts.twelve_month_return,
+    "series_lifecycle": marts.series_lifecycle,
 }
 TABLES = ("report_files", "report_lines", "rate_series", "registry_funds", "registry_classes",
           "registry_subclasses")
