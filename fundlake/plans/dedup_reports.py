@@ -276,8 +276,8 @@ QUALIFY row_number() OVER (PARTITION BY c.fund_class_cnpj, c.subclass_id, c.repo
 
 # Silver's kept rows in plain SQL: the kept rows of files that did not fail, where a
 # file fails when one of its CNPJs is not 14 digits or one of its keys conflicts.
-SILVER_KEPT_SQL = f"""
-WITH c AS (
+_PASSING_CTE_SQL = f"""
+c AS (
   SELECT *, CASE WHEN fund_type IN ('CLASSES - FIF', 'CLASSE FIF/FAPI') THEN 0
                  WHEN fund_type IN ('FI', 'FAPI') THEN 1 ELSE 2 END AS tier
   FROM ({CONFORMED_ROWS_SQL})
@@ -287,19 +287,60 @@ WITH c AS (
   SELECT * FROM c WHERE source_sha256 NOT IN (SELECT source_sha256 FROM bad_files)
 ), keys AS (
   SELECT fund_class_cnpj, subclass_id, report_date,
+         count(DISTINCT ROW({_FIGURES})) > 1 AS differ,
          count(DISTINCT ROW({_FIGURES})) > 1
            AND (count(DISTINCT ROW(fund_type, {_FIGURES})) FILTER (WHERE tier = 0) <> 1 OR max(tier) = 2) AS conflict,
          list(DISTINCT source_sha256) AS files
   FROM ok GROUP BY ALL
 ), failed AS (
   SELECT DISTINCT unnest(files) AS source_sha256 FROM keys WHERE conflict
+), ranked AS (
+  SELECT ok.*, k.differ,
+         row_number() OVER w AS pos, rank() OVER w AS variant_pos, count(*) OVER (PARTITION BY
+           ok.fund_class_cnpj, ok.subclass_id, ok.report_date) AS key_rows
+  FROM ok JOIN keys k ON ok.fund_class_cnpj IS NOT DISTINCT FROM k.fund_class_cnpj
+    AND ok.subclass_id IS NOT DISTINCT FROM k.subclass_id AND ok.report_date IS NOT DISTINCT FROM k.report_date
+  WHERE ok.source_sha256 NOT IN (SELECT source_sha256 FROM failed)
+  WINDOW w AS (PARTITION BY ok.fund_class_cnpj, ok.subclass_id, ok.report_date
+               ORDER BY tier, fund_type, {_FIGURES})
 )
+"""
+
+SILVER_KEPT_SQL = f"""
+WITH {_PASSING_CTE_SQL}
 SELECT fund_class_cnpj, subclass_id, report_date, fund_type, total_assets, quota_value, net_assets,
        subscriptions, redemptions, net_flow, shareholders, reference_month, source_sha256
-FROM ok
-WHERE source_sha256 NOT IN (SELECT source_sha256 FROM failed)
-QUALIFY row_number() OVER (PARTITION BY fund_class_cnpj, subclass_id, report_date
-                           ORDER BY tier, fund_type, {_FIGURES}) = 1
+FROM ranked WHERE pos = 1
+"""
+
+# Per written month: bronze rows, repeated keys and dropped rows by reason; a later
+# row repeating an earlier variant, or of a key whose figures all agree, is an exact
+# duplicate, any other dropped row is superseded.
+DISCARD_SUMMARY_SQL = f"""
+WITH {_PASSING_CTE_SQL}
+SELECT reference_month, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE pos = 1 AND key_rows > 1) AS repeated_keys,
+       count(*) FILTER (WHERE pos > 1 AND (NOT differ OR pos <> variant_pos)) AS exact_duplicate,
+       count(*) FILTER (WHERE pos > 1 AND differ AND pos = variant_pos) AS superseded
+FROM ranked GROUP BY reference_month
+"""
+
+# Silent weekdays strictly between a series' first and last report of each month.
+REPORT_GAPS_SQL = f"""
+WITH k AS ({SILVER_KEPT_SQL}),
+b AS (
+  SELECT fund_class_cnpj, subclass_id, reference_month, min(report_date) AS lo, max(report_date) AS hi
+  FROM k GROUP BY ALL
+), days AS (
+  SELECT b.fund_class_cnpj, b.subclass_id, b.reference_month, CAST(t.d AS DATE) AS day
+  FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+)
+SELECT fund_class_cnpj, subclass_id, reference_month, count(*) AS missing_days
+FROM days d
+WHERE isodow(day) <= 5
+  AND NOT EXISTS (SELECT 1 FROM k WHERE k.fund_class_cnpj = d.fund_class_cnpj
+                  AND k.subclass_id IS NOT DISTINCT FROM d.subclass_id AND k.report_date = d.day)
+GROUP BY ALL
 """
 
 # Monthly kept reports and their exact net flow.

@@ -222,6 +222,28 @@ def duplicate_key_count(spark: SparkSession, root: str) -> DataFrame:
     return checks.duplicate_key_count(d.report_files, d.report_lines)
 
 
+# Rows in repeated raw keys per content of a known layout, in plain SQL.
+DUPLICATE_KEY_ROWS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT sha256,
+         CASE WHEN header = '{FUND_DAILY.header_text(1)}' THEN 0
+              WHEN header = '{FUND_DAILY.header_text(2)}' THEN 1 END AS o
+  FROM report_files WHERE header IS NOT NULL
+), l AS (
+  SELECT v.sha256, v.o, string_split(x.line, ';') AS f
+  FROM v JOIN (SELECT DISTINCT sha256, line_no, line FROM report_lines) x USING (sha256)
+  WHERE v.o IS NOT NULL AND len(string_split(x.line, ';')) = 9 + v.o
+), k AS (
+  SELECT sha256, f[2] AS cnpj, CASE WHEN o = 1 THEN f[3] ELSE '' END AS sub, f[3 + o] AS dt, count(*) AS n
+  FROM l GROUP BY ALL
+)
+SELECT v.sha256, CAST(coalesce(sum(k.n) FILTER (WHERE k.n > 1), 0) AS BIGINT) AS duplicate_key_rows
+FROM v LEFT JOIN k USING (sha256)
+WHERE v.o IS NOT NULL
+GROUP BY v.sha256
+"""
+
+
 # ---- month selection ---------------------------------------------------------------
 
 

@@ -383,3 +383,12 @@ SELECT m.reference_month, m.active,
        (SELECT count(*) FROM s WHERE s.last_m = m.reference_month) AS stopped
 FROM months m
 """
+
+# Every calendar day from the first to the last kept report date.
+CALENDAR_SQL = f"""
+WITH r AS (SELECT min(report_date) AS lo, max(report_date) AS hi FROM ({SILVER_KEPT_SQL}))
+SELECT CAST(t.d AS DATE) AS date, year(t.d) AS year, month(t.d) AS month, day(t.d) AS day,
+       quarter(t.d) AS quarter, isodow(t.d) - 1 AS weekday, isodow(t.d) <= 5 AS is_weekday,
+       CAST(date_trunc('month', t.d) AS DATE) AS month_start
+FROM r, generate_series(CAST(r.lo AS TIMESTAMP), CAST(r.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+"""

@@ -26,4 +26,8 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_class_return": marts.MONTHLY_RETURN_SQL,
     "twelve_month_return": marts.TWELVE_MONTH_RETURN_SQL,
     "series_lifecycle": marts.SERIES_LIFECYCLE_SQL,
+    "discard_summary": dedup_reports.DISCARD_SUMMARY_SQL,
+    "report_gaps": dedup_reports.REPORT_GAPS_SQL,
+    "dim_date": marts.CALENDAR_SQL,
+    "duplicate_key_count": intake.DUPLICATE_KEY_ROWS_SQL,
 }
