@@ -129,7 +129,7 @@ def reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Per month: deduplicated reports and their exact total net flow."""
-    k = FundData(spark, root).kept
+    k = FundData(spark, root).panel
     return k.groupBy("reference_month").agg(
         F.count(F.lit(1)).alias("reports"), F.sum("net_flow").cast("decimal(38,2)").alias("net_flow")
     )
@@ -137,7 +137,7 @@ def monthly_net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_value_flags(spark: SparkSession, root: str) -> DataFrame:
     """Per month: kept reports and how many carry negative net assets or quotas."""
-    k = FundData(spark, root).kept
+    k = FundData(spark, root).panel
     return k.groupBy("reference_month").agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_if(F.col("net_assets") < 0).alias("negative_net_assets"),
@@ -151,7 +151,7 @@ def report_gaps(spark: SparkSession, root: str) -> DataFrame:
     Weekdays between consecutive reports are counted from the pair itself (a
     closed-form count over the gap), so no calendar is exploded per series.
     """
-    k = FundData(spark, root).kept.select("fund_class_cnpj", "subclass_id", "reference_month", "report_date")
+    k = FundData(spark, root).panel.select("fund_class_cnpj", "subclass_id", "reference_month", "report_date")
     w = Window.partitionBy("fund_class_cnpj", "subclass_id", "reference_month").orderBy("report_date")
     prev = F.lag("report_date").over(w)
     g = k.withColumn("prev", prev).where(F.col("prev").isNotNull())

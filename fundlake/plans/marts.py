@@ -42,7 +42,7 @@ def with_daily_return(kept: DataFrame) -> DataFrame:
 
 def fact_daily_return(spark: SparkSession, root: str) -> DataFrame:
     """Daily return of every series since its previous report."""
-    r = with_daily_return(FundData(spark, root).kept)
+    r = with_daily_return(FundData(spark, root).panel)
     return r.select(*KEY, "quota_value", "previous_report_date", "previous_quota", "daily_return")
 
 
@@ -56,7 +56,7 @@ def return_outliers(spark: SparkSession, root: str, threshold: float = 0.25) ->
 
 def fact_rows(spark: SparkSession, root: str) -> DataFrame:
     reg = Registry(spark, root)
-    return point_in_time(with_daily_return(reg.data.kept), reg.class_dimension)
+    return point_in_time(with_daily_return(reg.data.panel), reg.class_dimension)
 
 
 def fact_fund_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +325,7 @@ def series_continuity(spark: SparkSession, root: str, before: str = "2023-11-01"
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Calendar of every day from the first to the last kept report date."""
-    k = FundData(spark, root).kept
+    k = FundData(spark, root).panel
     span = k.agg(F.min("report_date").alias("a"), F.max("report_date").alias("b"))
     days = span.select(F.explode(F.sequence("a", "b")).alias("date"))
     return days.select(

@@ -49,17 +49,24 @@ class FundData:
     def silver(self) -> SilverInputs:
         return SilverInputs(self.bronze)
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        """Silver's kept rows, in the 13 declared columns, as a lazy plan.
+
+        For jobs that read the panel once: the derivation runs inside their own plan.
+        """
+        return self.silver.kept.select(*SILVER_SCHEMA.fieldNames())
+
     @cached_property
     def kept(self) -> DataFrame:
-        """Silver's kept rows, in the 13 declared columns, written once and read back.
+        """The kept rows of :attr:`panel`, written once and read back.
 
-        Every mart reads the panel several times (month ends, previous months, point
-        in time); staging it as a table in the shared checkpoint folder runs the
+        Marts read the panel several times (month ends, previous months, point in
+        time); staging it as a table in the shared checkpoint folder runs the
         raw-to-silver derivation once instead of once per reference, and later reads
         prune columns at the Parquet scan.
         """
-        rows = self.silver.kept.select(*SILVER_SCHEMA.fieldNames())
-        return tables.materialize(rows, new_lake(self.spark, "stage"), "kept")
+        return tables.materialize(self.panel, new_lake(self.spark, "stage"), "kept")
 
     def url_of_unit(self) -> DataFrame:
         """(reference_month, shard) -> url of every downloaded monthly file."""

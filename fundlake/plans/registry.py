@@ -391,7 +391,7 @@ def point_in_time(kept: DataFrame, dim: DataFrame) -> DataFrame:
 
 def pit_rows(spark: SparkSession, root: str) -> DataFrame:
     reg = Registry(spark, root)
-    return point_in_time(reg.data.kept, reg.class_dimension)
+    return point_in_time(reg.data.panel, reg.class_dimension)
 
 
 def point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
@@ -414,7 +414,7 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
     first = first_snapshot(rc)
     known = rc.select(F.trunc("snapshot_date", "month").alias("reference_month"),
                       F.col("cnpj_classe").alias("fund_class_cnpj")).distinct().withColumn("hit", F.lit(True))
-    reported = reg.data.kept.select("reference_month", "fund_class_cnpj").distinct()
+    reported = reg.data.panel.select("reference_month", "fund_class_cnpj").distinct()
     reported = reported.where(F.col("reference_month") >= F.trunc(F.lit(first), "month"))
     j = reported.join(known, ["reference_month", "fund_class_cnpj"], "left")
     per = j.groupBy("reference_month").agg(
@@ -430,7 +430,7 @@ def unmatched_classes(spark: SparkSession, root: str) -> DataFrame:
     """Reported classes the registry never lists, with their first and last report."""
     reg = Registry(spark, root)
     rc = reg.raw.registry_classes()
-    kept = reg.data.kept.where(F.col("report_date") >= F.lit(first_snapshot(rc)))
+    kept = reg.data.panel.where(F.col("report_date") >= F.lit(first_snapshot(rc)))
     known = rc.select(F.col("cnpj_classe").alias("fund_class_cnpj")).distinct()
     out = kept.join(known, "fund_class_cnpj", "left_anti")
     return out.groupBy("fund_class_cnpj").agg(
