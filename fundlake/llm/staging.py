@@ -19,7 +19,7 @@ class Staging:
         self.spark = spark
         self.root = new_lake(spark, label)
         self._count = 0
-        self._paths: dict[int, str] = {}
+        self._kept: dict[int, tuple[DataFrame, str]] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return it read back from the shared folder."""
@@ -27,15 +27,14 @@ class Staging:
         self._count += 1
         df.write.option("compression", "zstd").parquet(path)
         back = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(back)] = path
+        self._kept[id(back)] = back, path
         return back
 
     def drop(self, df: DataFrame) -> None:
         """Remove a table that ``keep`` returned and that nothing reads any more."""
-        path = self._paths.pop(id(df), None)
+        _, path = self._kept.pop(id(df), (None, None))
         if path:
-            jvm = self.spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(path)
+            p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
