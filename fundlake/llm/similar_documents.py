@@ -4,8 +4,8 @@ Every distinct text is reduced to ``HASHES`` minimum hashes of its five-word shi
 path picks coordinates of these at random and splits the texts by their values. Buckets
 of a few texts are compared in full; larger ones are split again along longer paths.
 Similar texts stay together with a probability that a single run leaves too low, so
-``RUNS`` runs with other paths raise the recall. What no path can split consists of near
-copies.
+``RUNS`` runs with other paths raise the recall. A bucket that hardly shrinks when it is
+split consists of near copies; its texts are candidates without more splitting.
 
 This gives groups of candidates. Inside each group the exact Jaccard similarity of all
 texts decides, in blocks when the group is large, so that no task holds a whole group and
@@ -35,6 +35,8 @@ RUNS = 12
 # Texts of a bucket that are compared in full; longer paths split larger buckets.
 BUCKET_TEXTS = 64
 MAX_PATH = 5
+# A bucket that keeps this share of its texts after a further step holds near copies.
+DENSE = 0.8
 # Share of equal minimum hashes that makes two texts of a bucket candidates. At the
 # wanted similarity fewer are equal about once in a hundred thousand pairs.
 CANDIDATE = 0.55
@@ -126,22 +128,24 @@ def candidate_links(texts: DataFrame, staging: Staging) -> DataFrame:
     draw = random.Random(5)
     chosen = [(run, i) for run in range(RUNS) for i in range(HASHES) if draw.random() < 1 / (SIMILARITY * HASHES)]
     first = F.explode(F.array(*[F.struct(F.lit(run).cast("long").alias("path"), F.lit(i).alias("i")) for run, i in chosen]))
-    steps = texts.select("id", "mins", first.alias("s")).select("id", _step(F.col("s.path"), F.col("s.i"), F.col("mins")).alias("path"))
+    steps = texts.select("id", "mins", first.alias("s")).select(
+        "id", _step(F.col("s.path"), F.col("s.i"), F.col("mins")).alias("path"), F.lit(None).cast("long").alias("before"))
     links = None
     for length in range(1, MAX_PATH + 1):
         sizes = steps.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
         members = staging.keep(steps.join(sizes, "path"))
         small = members.where(F.col("n") <= BUCKET_TEXTS).select("id", "path").join(texts.select("id", "mins"), "id")
         found = small.repartition("path").sortWithinPartitions("path").mapInArrow(_alike, "a binary, b binary")
-        large = members.where(F.col("n") > BUCKET_TEXTS)
-        if length == MAX_PATH:
-            found = found.unionByName(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
+        dense = F.coalesce(F.col("n") >= DENSE * F.col("before"), F.lit(False)) | F.lit(length == MAX_PATH)
+        near = members.where((F.col("n") > BUCKET_TEXTS) & dense).select(F.col("id").alias("a"), F.col("least").alias("b"))
+        found = found.unionByName(near)
+        large = members.where((F.col("n") > BUCKET_TEXTS) & ~dense)
         links = found if links is None else links.unionByName(found)
         if length == MAX_PATH or large.isEmpty():
             return links
         onward = F.filter(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda i: _chosen(F.col("path"), i))
-        wide = large.select("id", "path", F.explode(onward).alias("i")).join(texts.select("id", "mins"), "id")
-        steps = wide.select("id", _step(F.col("path"), F.col("i"), F.col("mins")).alias("path"))
+        wide = large.select("id", "path", "n", F.explode(onward).alias("i")).join(texts.select("id", "mins"), "id")
+        steps = wide.select("id", _step(F.col("path"), F.col("i"), F.col("mins")).alias("path"), F.col("n").alias("before"))
     return links
 
 
