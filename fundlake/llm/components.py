@@ -18,7 +18,6 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
     """
     pairs = edges.where(F.col("a") != F.col("b"))
     links = staging.keep(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -28,9 +27,10 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
         after = staging.keep(small.unionByName(down.select("a", F.col("m").alias("b"))).distinct())
         staging.drop(links)
         links = after
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
+        # Stars at last: every node has one link, and no node links to one that has a link.
+        sides = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+        unfinished = sides.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 or (up = 1 and least = 0)")
+        if unfinished.isEmpty():
             break
-        state = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots.select("node", F.col("node").alias("root")))

@@ -33,8 +33,8 @@ SIMILARITY = 0.8
 HASHES = 64
 RUNS = 12
 # Texts of a bucket that are compared in full; longer paths split larger buckets.
-BUCKET_TEXTS = 64
-MAX_PATH = 5
+BUCKET_TEXTS = 256
+MAX_PATH = 4
 # A bucket that keeps this share of its texts after a further step holds near copies.
 DENSE = 0.8
 # Share of equal minimum hashes that makes two texts of a bucket candidates. At the
@@ -59,8 +59,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = batch.column("id"), batch.column("text")
         for first, last, data, bounds in slices(texts):
             rows, mins = minimum_hashes(*shingles(*word_hashes(data, bounds)))
-            flat = pa.array([m.tobytes() for m in mins], pa.binary())
-            yield pa.RecordBatch.from_arrays([ids.slice(first, last - first).take(pa.array(rows)), flat], ["id", "mins"])
+            flat = dict(zip(rows.tolist(), mins, strict=True))
+            sketches = pa.array([flat[i].tobytes() if i in flat else None for i in range(last - first)], pa.binary())
+            yield pa.RecordBatch.from_arrays([ids.slice(first, last - first), sketches], ["id", "mins"])
 
 
 def _chosen(path: Column, i: Column) -> Column:
@@ -205,29 +206,38 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = np.nonzero(linked)
         label = _labels(np.arange(len(sets)), a, b)
         ids = group.column("id").chunk(0)
-        yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(label)), pa.array(links, pa.int64())], ["id", "root", "links"])
+        yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(label)), group.column("parts").chunk(0), pa.array(links, pa.int64())],
+                                         ["id", "root", "parts", "links"])
 
 
 def similar_texts(documents: DataFrame, staging: Staging) -> DataFrame:
-    """Columns id, root and links of every text that is similar to another one.
+    """Columns id, root and links of every text that is similar to another document's.
 
     ``documents`` has the columns id, which identifies the text, and text.
     """
     drawn = documents.mapInArrow(_sketches, "id binary, mins binary")
     texts = staging.keep(drawn.groupBy("id").agg(F.first("mins").alias("mins"), F.count("*").alias("copies")))
-    groups = staging.keep(components(candidate_links(texts, staging), staging))
+    groups = staging.keep(components(candidate_links(texts.where(F.col("mins").isNotNull()), staging), staging))
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
     members = groups.join(sizes, "root").join(texts.select("id", "copies"), F.col("node") == F.col("id")).select(
-        "id", "root", "parts", "copies", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("side"))
+        "id", F.col("root").alias("group"), "parts", "copies", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("side"))
     once = members.join(documents, "id").dropDuplicates(["id"])
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     placed = once.withColumn("other", other).withColumn(
-        "block", F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")))
-    checked = placed.select("block", "id", "side", "copies", "text").repartition("block").sortWithinPartitions("block")
-    found = staging.keep(checked.mapInArrow(_verify, "id binary, root binary, links long"))
-    roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), staging)
-    links = found.groupBy("id").agg(F.sum("links").alias("links")).where("links > 0")
-    return links.join(roots, F.col("id") == F.col("node")).select("id", "root", "links")
+        "block", F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")))
+    checked = placed.select("block", "id", "side", "parts", "copies", "text").repartition("block").sortWithinPartitions("block")
+    found = staging.keep(checked.mapInArrow(_verify, "id binary, root binary, parts int, links long"))
+    # A group in one block is finished; those in several blocks are joined over all of them.
+    whole = found.where("parts = 1").select("id", "root", "links")
+    wide = found.where("parts > 1")
+    if not wide.isEmpty():
+        roots = components(wide.select(F.col("id").alias("a"), F.col("root").alias("b")), staging)
+        sums = wide.groupBy("id").agg(F.sum("links").alias("links"))
+        joined = sums.join(roots, F.col("id") == F.col("node"), "left")
+        whole = whole.unionByName(joined.select("id", F.coalesce("root", "id").alias("root"), "links"))
+    all_links = texts.select("id", "copies").join(whole, "id", "left").select(
+        "id", F.coalesce("root", "id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return all_links.where("links > 0")
 
 
 def text_id(text: Column) -> Column:
@@ -242,11 +252,9 @@ def with_classes(documents: DataFrame) -> DataFrame:
     """
     staging = Staging(documents.sparkSession, "similar")
     named = documents.withColumn("__id", text_id(F.col("text")))
-    found = staging.keep(similar_texts(named.where(F.col("text").isNotNull()).select(F.col("__id").alias("id"), "text"), staging))
-    copies = named.groupBy("__id").agg(F.count("*").alias("__copies")).where(F.col("__id").isNotNull() & (F.col("__copies") > 1))
-    known = copies.join(found.withColumnRenamed("id", "__id"), "__id", "full").select(
-        "__id", F.coalesce("root", "__id").alias("__root"), (F.coalesce("links", F.lit(0)) + F.coalesce("__copies", F.lit(1)) - 1).alias("__links"))
-    joined = named.join(staging.keep(known), "__id", "left")
+    found = similar_texts(named.where(F.col("text").isNotNull()).select(F.col("__id").alias("id"), "text"), staging)
+    known = staging.keep(found.select(F.col("id").alias("__id"), F.col("root").alias("__root"), F.col("links").alias("__links")))
+    joined = named.join(known, "__id", "left")
     names = [c for c in documents.columns if c not in ("class", "links")]
     return joined.select(*names, F.coalesce("__root", "__id").alias("class"), F.coalesce("__links", F.lit(0)).cast("long").alias("links"))
 
