@@ -34,10 +34,12 @@ def check_unique(df: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"source keys are not unique: {dup.limit(5).collect()}")
 
 
-def _merged(target: DataFrame, source: DataFrame, keys: list[str], updates: list[str], insert: bool) -> DataFrame:
+def _merged(target: DataFrame, source: DataFrame, keys: list[str], updates: list[str], insert: bool,
+            match_nulls: bool) -> DataFrame:
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns]).withColumn("t_present", F.lit(True))
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns]).withColumn("s_present", F.lit(True))
-    on = reduce(lambda a, b: a & b, [F.col(f"t_{k}").eqNullSafe(F.col(f"s_{k}")) for k in keys])
+    pairs = [(F.col(f"t_{k}"), F.col(f"s_{k}")) for k in keys]
+    on = reduce(lambda a, b: a & b, [x.eqNullSafe(y) if match_nulls else x == y for x, y in pairs])
     j = t.join(s, on, "full" if insert else "left")
     in_t, in_s = F.col("t_present").isNotNull(), F.col("s_present").isNotNull()
     cols = []
@@ -54,12 +56,13 @@ def _merged(target: DataFrame, source: DataFrame, keys: list[str], updates: list
 
 
 def upsert(spark: SparkSession, lake: str, spec: TableSpec, source: DataFrame,
-           keys: list[str], updates: list[str]) -> DataFrame:
+           keys: list[str], updates: list[str], match_nulls: bool = False) -> DataFrame:
     """Update ``updates`` of matching rows, insert the others; create a missing table.
 
+    A null key matches nothing, unless ``match_nulls`` makes null a value like others.
     Returns the table read back.
     """
-    return _merge(spark, lake, spec, source, keys, updates, insert=True)
+    return _merge(spark, lake, spec, source, keys, updates, insert=True, match_nulls=match_nulls)
 
 
 def update_existing(spark: SparkSession, lake: str, spec: TableSpec, source: DataFrame,
@@ -67,20 +70,20 @@ def update_existing(spark: SparkSession, lake: str, spec: TableSpec, source: Dat
     """Update ``updates`` of matching rows; never insert. The table must exist."""
     if not path_exists(spark, table_path(lake, spec)):
         raise FileNotFoundError(table_path(lake, spec))
-    return _merge(spark, lake, spec, source, keys, updates, insert=False)
+    return _merge(spark, lake, spec, source, keys, updates, insert=False, match_nulls=False)
 
 
 def _merge(spark: SparkSession, lake: str, spec: TableSpec, source: DataFrame,
-           keys: list[str], updates: list[str], insert: bool) -> DataFrame:
+           keys: list[str], updates: list[str], insert: bool, match_nulls: bool) -> DataFrame:
     source = source.select(*[c for c in source.columns if c in spec.schema.fieldNames()])
-    check_unique(source, keys)
+    check_unique(source if match_nulls else source.dropna(subset=keys), keys)
     target = read_table(spark, lake, spec)
     parts = list(spec.partition_by)
     if parts:
         # Only partitions the source touches are read and rewritten.
         scope = source.select(*parts).distinct()
         target = target.join(scope, parts, "left_semi")
-    merged = _merged(target, source, keys, updates, insert)
+    merged = _merged(target, source, keys, updates, insert, match_nulls)
     if parts:
         staged = materialize(merged, lake, f"merge-{spec.path.replace('/', '_')}")
         touched_parts = staged.where("_touched").select(*parts).distinct()

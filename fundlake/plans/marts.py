@@ -85,24 +85,27 @@ def refresh_returns(kept: DataFrame, lake: str, months: DataFrame) -> None:
     """Refresh the stored return fact for rebuilt ``months`` and the reports they feed.
 
     Rebuilt months are replaced whole. A series' first report after a rebuilt month
-    (possibly months later) measures against a rebuilt quota, so it is merged into its
-    own month by key; other months are not rewritten. Only series with a report in a
-    rebuilt month are read in full, and only their key, date and quota columns.
+    (possibly months later) measures against another quota than before, so where its
+    return changes it is merged into its own month; other months are not rewritten. Only series that report in a
+    rebuilt month, or did so in the stored fact, are read in full, and only their key,
+    date and quota columns. Most series have no subclass, so null subclasses match.
     """
     m = months.select("reference_month").distinct()
-    touched = kept.join(m, "reference_month", "left_semi").select(*SERIES).distinct()
-    narrow = kept.select(*KEY, "quota_value", "reference_month").join(touched, SERIES, "left_semi")
+    stored = tables.read_table(kept.sparkSession, lake, GOLD_RETURNS)
+    now, before = (rows.join(m, "reference_month", "left_semi").select(*SERIES) for rows in (kept, stored))
+    touched = tables.materialize(now.unionByName(before).distinct(), lake, "touched-series")
+    narrow = kept.select(*KEY, "quota_value", "reference_month")
+    narrow = narrow.join(touched, [narrow[c].eqNullSafe(touched[c]) for c in SERIES], "left_semi")
     w = Window.partitionBy(*SERIES).orderBy("report_date")
-    r = narrow.withColumn("prev_month", F.lag("reference_month").over(w))
-    r = r.withColumn("daily_return", ratio(F.col("quota_value"), F.lag("quota_value").over(w)))
-    in_m = r.join(m, "reference_month", "left_semi")
+    r = narrow.withColumn("daily_return", ratio(F.col("quota_value"), F.lag("quota_value").over(w)))
     spark = kept.sparkSession
-    tables.overwrite_partitions(in_m, lake, GOLD_RETURNS, m)
-    nxt = r.join(m, "reference_month", "left_anti").join(
-        m.withColumnRenamed("reference_month", "prev_month"), "prev_month", "left_semi"
-    )
-    if not nxt.isEmpty():
-        upsert(spark, lake, GOLD_RETURNS, nxt.drop("prev_month"), KEY, ["quota_value", "daily_return"])
+    tables.overwrite_partitions(r.join(m, "reference_month", "left_semi"), lake, GOLD_RETURNS, m)
+    later = r.join(m, "reference_month", "left_anti")
+    held = tables.read_table(spark, lake, GOLD_RETURNS).join(m, "reference_month", "left_anti")
+    same = [later[c].eqNullSafe(held[c]) for c in KEY] + [~later["daily_return"].eqNullSafe(held["daily_return"])]
+    stale = later.join(held, same, "left_semi")
+    if not stale.isEmpty():
+        upsert(spark, lake, GOLD_RETURNS, stale, KEY, ["quota_value", "daily_return"], match_nulls=True)
 
 
 def gold_refresh(spark: SparkSession, root: str, months: list | None = None) -> DataFrame:
@@ -278,7 +281,7 @@ def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
     ends = month_end(kept.select(*KEY, "reference_month", "quota_value", "net_assets", "net_flow"))
     p = point_in_time(ends, reg.class_dimension)
     names = F.create_map(*[F.lit(x) for kv in BENCHMARK_NAMES.items() for x in kv])
-    bench = p.select(*SERIES, "reference_month", F.element_at(names, F.col("indicador_desempenho")).alias("benchmark"))
+    bench = p.select("fund_class_cnpj", "reference_month", F.element_at(names, F.col("indicador_desempenho")).alias("benchmark"))
     bench = bench.where(F.col("benchmark").isNotNull())
     f = benchmark_factors(rates(reg.raw.rate_series()))
     idx = F.year("reference_month") * 12 + F.month("reference_month")
@@ -286,8 +289,10 @@ def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
     f = f.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn("_p", F.product(1 + F.col("factor")).over(w))
     f = f.select("benchmark", "reference_month", F.col("factor").alias("benchmark_1m"),
                  F.when(F.col("_n") == 12, F.col("_p") - 1).alias("benchmark_12m"))
-    j = r1.join(bench, SERIES + ["reference_month"]).join(f, ["benchmark", "reference_month"], "left")
-    j = j.join(r12, SERIES + ["reference_month"], "left")
+    # Every row is a class without a subclass here, so its CNPJ and the month identify it.
+    by_class = ["fund_class_cnpj", "reference_month"]
+    j = r1.drop("subclass_id").join(bench, by_class).join(f, ["benchmark", "reference_month"], "left")
+    j = j.join(r12.drop("subclass_id"), by_class, "left")
     return j.select(
         "fund_class_cnpj", "reference_month", "benchmark", "return_1m", "benchmark_1m",
         (F.col("return_1m") > F.col("benchmark_1m")).alias("beat_1m"), "return_12m", "benchmark_12m",
