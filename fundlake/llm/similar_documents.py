@@ -269,9 +269,16 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of similar documents, and all others."""
-    found = with_classes(documents.withColumnsRenamed({c: f"__{c}" for c in ("class", "links") if c in documents.columns}))
-    order = Window.partitionBy("class").orderBy(F.col("doc_id").asc_nulls_last(), text_id(F.col("text")))
-    first = found.where("links > 0").withColumn("__rank", F.row_number().over(order)).where("__rank = 1").drop("__rank")
-    kept = found.where("links = 0").unionByName(first).drop("class", "links")
-    return kept.withColumnsRenamed({f"__{c}": c for c in ("class", "links")}).select(*documents.columns)
+    """One document of each class of similar documents, and all others.
+
+    The one with the smallest doc_id stays. Classes are settled on ids alone, and whole
+    rows move once. Rows with the same doc_id and text are copies, so one of them stays.
+    """
+    row = F.unhex(F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), "text").cast("binary")))
+    named = documents.where(F.col("text").isNotNull()).withColumn("__row", row)
+    found = Staging(spark, "classes").keep(with_classes(named.select("doc_id", "text", "__row")).drop("text"))
+    order = Window.partitionBy("class").orderBy(F.col("doc_id").asc_nulls_last(), "__row")
+    first = found.where("links > 0").withColumn("rank", F.row_number().over(order)).where("rank = 1")
+    chosen = found.where("links = 0").select("__row").unionByName(first.select("__row"))
+    kept = named.join(chosen, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+    return kept.unionByName(documents.where(F.col("text").isNull()))
