@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.session import new_lake
 
 
+# Rows that go to a Python worker at once. Texts can be long, so batches are kept short.
+BATCH_ROWS = "1000"
+
+
+def _short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 class Staging:
     """A fresh folder for one run; it removes only tables that it wrote itself."""
 
     def __init__(self, spark: SparkSession, label: str):
+        _short_batches(spark)
         self.spark = spark
         self.root = new_lake(spark, label)
         self._count = 0
@@ -40,4 +49,5 @@ class Staging:
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
+    _short_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
