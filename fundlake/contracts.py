@@ -224,6 +224,46 @@ CHANGES_TABLE = TableSpec(
     ("layer",),
 )
 
+# Downloads the load refused, each with the first rule it broke.
+FAILURES_TABLE = TableSpec(
+    "control/cvm/fund_daily_failures",
+    _schema(
+        ("url", T.StringType()),
+        ("fetch_id", T.LongType()),
+        ("reference_month", T.DateType()),
+        ("sha256", T.StringType()),
+        ("failure", T.StringType()),
+    ),
+)
+
+# Per file of silver: what became of its rows, and the keys that no rule resolved.
+SILVER_REPORT_TABLE = TableSpec(
+    "control/cvm/fund_daily_silver_report",
+    _schema(
+        ("source_sha256", T.StringType()),
+        ("bronze_rows", T.LongType()),
+        ("status", T.StringType()),
+        ("kept_rows", T.LongType()),
+        ("discarded_rows", T.LongType()),
+        ("passed", T.BooleanType()),
+        ("reference_month", T.DateType()),
+        ("shard", T.StringType()),
+    ),
+    ("reference_month",),
+)
+CONFLICTS_TABLE = TableSpec(
+    "control/cvm/fund_daily_conflicts",
+    _schema(
+        ("fund_class_cnpj", T.StringType()),
+        ("subclass_id", T.StringType()),
+        ("report_date", T.DateType()),
+        ("variants", T.LongType()),
+        ("fund_types", T.ArrayType(T.StringType())),
+        ("reference_month", T.DateType()),
+    ),
+    ("reference_month",),
+)
+
 # Landed member text, one row per line (the header is line 1), one partition per content.
 LANDING_LINES_TABLE = TableSpec(
     "landing/cvm/fund_daily_lines",

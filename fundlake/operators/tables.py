@@ -65,8 +65,8 @@ def overwrite_partitions(rows: DataFrame, lake: str, spec: TableSpec, targets: D
     driver before anything is written (a target frame may read the very table being
     replaced). Rows must fall inside the targets. Partitions with rows are replaced by
     a dynamic overwrite, which leaves every other partition alone; listed partitions
-    with no rows are replaced by an empty static overwrite of their own folder, so an
-    empty write clears them. The rebalance hint shuffles rows by partition value and
+    that hold rows but get none are replaced by an empty static overwrite of their own
+    folder, so an empty write clears them. The rebalance hint shuffles rows by partition value and
     lets adaptive execution split an oversized partition across several writer tasks
     and merge small ones, so file sizes stay even when one month carries a hot class.
     """
@@ -85,8 +85,11 @@ def overwrite_partitions(rows: DataFrame, lake: str, spec: TableSpec, targets: D
             .option("partitionOverwriteMode", "dynamic")
             .parquet(path)
         )
+    cleared = wanted - present
+    if cleared:
+        cleared &= {tuple(r) for r in read_table(spark, lake, spec).select(*cols).distinct().collect()}
     data_cols = T.StructType([f for f in spec.schema.fields if f.name not in cols])
-    for values in sorted(wanted - present, key=lambda t: tuple(map(str, t))):
+    for values in sorted(cleared, key=lambda t: tuple(map(str, t))):
         sub = "/".join(f"{c}={_partition_text(v)}" for c, v in zip(cols, values))
         spark.createDataFrame([], data_cols).write.mode("overwrite").parquet(f"{path}/{sub}")
 
@@ -128,13 +131,22 @@ def partition_values(spark: SparkSession, lake: str, spec: TableSpec, column: st
 CHANGE_SCHEMA = _schema(("layer", T.StringType()), ("run_id", T.StringType()), ("months", T.ArrayType(T.DateType())))
 
 
+def announced(spark: SparkSession, lake: str, spec: TableSpec, layer: str, run_id: str) -> DataFrame:
+    """The distinct months that a run announced for ``layer``."""
+    own = (F.col("layer") == layer) & (F.col("run_id") == run_id)
+    return read_table(spark, lake, spec).where(own).select(F.explode("months").alias("reference_month")).distinct()
+
+
 def record_changes(spark: SparkSession, lake: str, spec: TableSpec, layer: str, run_id: str,
                    months: DataFrame) -> None:
-    """Append one change record: the sorted distinct months a run wrote to ``layer``.
+    """Announce the months a run is about to write to ``layer``, as one sorted list.
 
-    Nothing is recorded when no month was written. A replayed run may record the same
-    months twice; readers take distinct months.
+    Jobs call this before they write, so that a stop in between never hides a written
+    month: the rerun finds the months still to be written. Months that ``run_id``
+    announced already are left out, so a rerun adds no record.
     """
+    months = months.select("reference_month").join(announced(spark, lake, spec, layer, run_id), "reference_month",
+                                                   "left_anti")
     record = months.agg(F.sort_array(F.collect_set("reference_month")).alias("months")).where(F.size("months") > 0)
     record = record.select(F.lit(layer).alias("layer"), F.lit(run_id).alias("run_id"), "months")
     if not record.isEmpty():

@@ -2,8 +2,9 @@
 
 ``BronzeInputs`` derives the lazy frames of the load (judged downloads, replay,
 bronze rows, manifest) from the download log and the line table. ``run_bronze_ingest``
-writes them: landing first, then bronze month/shard partitions, then change records,
-then the manifest, each step idempotent so a rerun or a restart converges.
+writes them: landing first, then change records, bronze month/shard partitions, the
+manifest and the report of failed downloads, each step idempotent so a rerun or a
+restart converges.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from fundlake.contracts import (
     BRONZE_SCHEMA,
     BRONZE_TABLE,
     CHANGES_TABLE,
+    FAILURES_TABLE,
     FUND_DAILY,
     FUND_DAILY_TYPES,
     LANDING_LINES_TABLE,
@@ -101,16 +103,12 @@ class BronzeInputs:
         )
 
 
-def bronze_columns(df: DataFrame) -> DataFrame:
-    """The 13 declared bronze columns, in order."""
-    return df.select(*[f.name for f in BRONZE_SCHEMA.fields])
-
-
 @dataclass
 class BronzeRun:
     """What one bronze load wrote: the (url, month, shard, sha256) versions, and failures."""
 
     lake: str
+    run_id: str
     written: DataFrame
     failures: DataFrame
 
@@ -145,32 +143,48 @@ def land(inputs: BronzeInputs, lake: str, scope) -> DataFrame:
 
 
 def write_bronze(inputs: BronzeInputs, lake: str, target: DataFrame, run_id: str) -> DataFrame:
-    """Rewrite the (month, shard) partitions whose held content differs from ``target``.
+    """Rewrite the (month, shard) partitions that do not hold exactly their ``target``.
 
-    ``target`` is one row per url with the version bronze must hold. Returns the
-    versions written; their months go to the change table.
+    ``target`` is one row per url with the version bronze must hold. A partition is left
+    alone only if all its rows are of that version and as many as the manifest counts; a
+    version that a stopped run did not bring into the manifest is written again. Returns
+    the versions written; their months are announced in the change table first.
     """
     spark = inputs.report_files.sparkSession
-    held = (
-        tables.read_table(spark, lake, BRONZE_TABLE)
-        .select("reference_month", "shard", F.col("source_sha256").alias("held"))
-        .distinct()
+    unit = ["reference_month", "shard"]
+    held = tables.read_table(spark, lake, BRONZE_TABLE).groupBy(*unit).agg(
+        F.min("source_sha256").alias("held_first"),
+        F.max("source_sha256").alias("held_last"),
+        F.count(F.lit(1)).alias("held_rows"),
+    )
+    counted = tables.read_table(spark, lake, MANIFEST_TABLE).select("url", "sha256", "row_count")
+    intact = (
+        (F.col("held_first") == F.col("sha256"))
+        & (F.col("held_last") == F.col("sha256"))
+        & (F.col("held_rows") == F.col("row_count"))
     )
     changed = (
-        target.join(held, ["reference_month", "shard"], "left")
-        .where(F.col("held").isNull() | (F.col("held") != F.col("sha256")))
-        .drop("held")
+        target.join(held, unit, "left")
+        .join(counted, ["url", "sha256"], "left")
+        .where(~F.coalesce(intact, F.lit(False)))
+        .select(*target.columns)
     )
     changed = tables.materialize(changed, lake, "bronze-changed")
     if not changed.isEmpty():
+        tables.record_changes(spark, lake, CHANGES_TABLE, "bronze", run_id, changed)
         tables.overwrite_partitions(inputs.rows_of(changed), lake, BRONZE_TABLE, changed)
-    tables.record_changes(spark, lake, CHANGES_TABLE, "bronze", run_id, changed.select("reference_month"))
     return changed
 
 
+def run_name(report_files: DataFrame) -> str:
+    """A name for a load of this log: the same for a rerun, another once downloads arrive."""
+    seen = report_files.agg(F.count_distinct("fetch_id").alias("n"), F.max("fetch_id").alias("last")).first()
+    return f"downloads-{seen['n']}-{seen['last']}"
+
+
 def run_bronze_ingest(inputs: BronzeInputs, lake: str, months: list[str] | None = None,
-                      run_id: str = "bronze") -> BronzeRun:
-    """Landing, bronze, change record and manifest for the selected months, in that order.
+                      run_id: str | None = None) -> BronzeRun:
+    """Landing, change record, bronze, manifest and failure report of the selected months.
 
     Each step is idempotent, so a rerun, or a restart after a stop between steps,
     converges to the same tables. A failed download fails only its url: the url keeps
@@ -178,6 +192,7 @@ def run_bronze_ingest(inputs: BronzeInputs, lake: str, months: list[str] | None
     first-of-month dates) restricts the run as a lookback or backfill selection does.
     """
     spark = inputs.report_files.sparkSession
+    run_id = run_id or run_name(inputs.report_files)
     scope = (lambda df: df.where(F.col("reference_month").isin(months))) if months else (lambda df: df)
     inputs.replayed = tables.materialize(inputs.replayed, lake, "bronze-replay")
     land(inputs, lake, scope)
@@ -186,7 +201,9 @@ def run_bronze_ingest(inputs: BronzeInputs, lake: str, months: list[str] | None
 
     upsert(spark, lake, MANIFEST_TABLE, scope(inputs.manifest), keys=["url", "sha256"],
            updates=["etag", "last_modified", "size_bytes", "last_seen_at"])
-    return BronzeRun(lake, written, scope(inputs.failures()))
+    failures = scope(inputs.failures())
+    tables.append_new(spark, lake, FAILURES_TABLE, failures, ["fetch_id"])
+    return BronzeRun(lake, run_id, written, failures)
 
 
 def read_bronze(spark, lake: str, months: list | None = None) -> DataFrame:

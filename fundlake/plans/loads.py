@@ -141,7 +141,8 @@ def bronze_rebuild_from_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def load_silver(d: FundData, lake: str) -> DataFrame:
     """Bronze then silver into ``lake``; returns the stored silver rows."""
-    run_silver_build(load_bronze(d, lake), lake)
+    run = run_bronze_ingest(d.bronze_inputs, lake)
+    run_silver_build(read_bronze(d.spark, lake), lake, run.run_id)
     return read_silver(d.spark, lake)
 
 

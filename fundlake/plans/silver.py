@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import (
     CHANGES_TABLE,
+    CONFLICTS_TABLE,
     DISCARD_EXACT,
     DISCARD_SCHEMA,
     DISCARD_SUPERSEDED,
     DISCARD_TABLE,
     FUND_DEDUP,
+    SILVER_REPORT_TABLE,
     SILVER_SCHEMA,
     SILVER_TABLE,
     DedupPolicy,
@@ -34,14 +36,7 @@ UNIT = ("reference_month", "shard")
 BAD_CNPJ = "bad_cnpj"
 CONFLICT = "conflict"
 WRITTEN = "written"
-
-
-class ReconciliationError(ValueError):
-    """Kept plus discarded rows do not account for bronze, or the grain is broken."""
-
-
-class UnresolvableConflictError(ValueError):
-    """A report key has differing figures that no rule resolves."""
+UNRECONCILED = "unreconciled"
 
 
 @dataclass
@@ -153,29 +148,32 @@ class SilverRun:
     conflicts: DataFrame
 
 
-def run_silver_build(bronze: DataFrame, lake: str, run_id: str = "silver",
+def run_silver_build(bronze: DataFrame, lake: str, run_id: str,
                      policy: DedupPolicy = FUND_DEDUP) -> SilverRun:
-    """Rebuild silver for the files in ``bronze``; failing files write nothing.
+    """Rebuild silver for the months in ``bronze``, which holds them whole.
 
     The labelled rows are staged once, so the gate and both writes see the same data.
-    Per file, the discard log is replaced before silver; a clean rebuild therefore
-    also clears the file's old discards. Raises ``ReconciliationError`` when a file
-    that passed resolution fails the gate (nothing is written then).
+    A file that fails (a bad CNPJ, a conflict, or counts that do not reconcile) fails
+    alone: the report names it, and silver holds none of its rows, not those of an
+    earlier version either. Months are announced first, then discards are replaced
+    before silver. A rerun under the same ``run_id`` leaves the same tables.
     """
     spark = bronze.sparkSession
     staged = tables.materialize(dedup.labelled(SilverInputs(bronze, policy).checked, policy), lake, "silver-labelled")
     s = SilverInputs(bronze, policy)
     s.labelled = staged
-    report = tables.materialize(s.reconcile(), lake, "silver-report")
-    broken = report.where(F.col("passed") == F.lit(False))
-    if not broken.isEmpty():
-        raise ReconciliationError(f"reconciliation failed: {broken.limit(5).collect()}")
-    units = report.where(F.col("status") == WRITTEN).select(*UNIT)
-    if not units.isEmpty():
-        tables.overwrite_partitions(s.discarded.join(units, list(UNIT), "left_semi"), lake, DISCARD_TABLE, units)
-        tables.overwrite_partitions(s.kept.join(units, list(UNIT), "left_semi"), lake, SILVER_TABLE, units)
-    tables.record_changes(spark, lake, CHANGES_TABLE, "silver", run_id, units.select("reference_month"))
-    return SilverRun(lake, report, tables.materialize(s.conflicts, lake, "silver-conflicts"))
+    status = F.when(F.col("passed") == F.lit(False), F.lit(UNRECONCILED)).otherwise(F.col("status"))
+    report = tables.materialize(s.reconcile().withColumn("status", status), lake, "silver-report")
+    units = report.select(*UNIT)
+    months = units.select("reference_month").distinct()
+    good = report.where(F.col("status") == WRITTEN).select(*UNIT)
+    tables.record_changes(spark, lake, CHANGES_TABLE, "silver", run_id, good)
+    tables.overwrite_partitions(report, lake, SILVER_REPORT_TABLE, months)
+    tables.overwrite_partitions(s.conflicts, lake, CONFLICTS_TABLE, months)
+    tables.overwrite_partitions(s.discarded.join(good, list(UNIT), "left_semi"), lake, DISCARD_TABLE, units)
+    tables.overwrite_partitions(s.kept.join(good, list(UNIT), "left_semi"), lake, SILVER_TABLE, units)
+    return SilverRun(lake, tables.read_table(spark, lake, SILVER_REPORT_TABLE).join(months, "reference_month", "left_semi"),
+                     tables.read_table(spark, lake, CONFLICTS_TABLE).join(months, "reference_month", "left_semi"))
 
 
 def read_silver(spark, lake: str) -> DataFrame:

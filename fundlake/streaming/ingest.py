@@ -6,11 +6,14 @@ restart resumes after the last committed batch. Each micro-batch is handled in
 
 * the batch's downloads are appended to the lake's own copy of the log, keyed by
   ``fetch_id`` (a replayed batch appends nothing);
-* the months the batch touches are reloaded from the whole log seen so far, so each
-  new download is judged against its url's current version exactly as a batch run
-  would judge it;
+* the months the batch touches are reloaded from all their downloads seen so far, so
+  each new download is judged against its url's current version exactly as a batch run
+  would judge it; other months' files are not read;
 * for the incremental refresh, silver is rebuilt for exactly the months whose bronze
-  changed in that batch; an empty batch changes nothing.
+  the batch changed; an empty batch changes nothing.
+
+A batch that is replayed after a stop takes its months from itself and those of silver
+from the change records, which precede every write, so it finishes what was left.
 
 No watermark is used: a late correction is a new download and must never be dropped.
 """
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.contracts import BRONZE_SCHEMA, SILVER_SCHEMA, TableSpec
+from fundlake.contracts import BRONZE_SCHEMA, CHANGES_TABLE, SILVER_SCHEMA, TableSpec
 from fundlake.functions.months import url_month
 from fundlake.operators import tables
 from fundlake.plans.bronze import BronzeInputs, read_bronze, run_bronze_ingest
@@ -59,17 +62,18 @@ class StreamLoad:
         self.spec = log_spec(self.raw.report_files().schema)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        new = tables.append_new(self.spark, self.lake, self.spec, batch, ["fetch_id"])
-        months = [r[0] for r in new.select(url_month("url")).distinct().collect()]
+        tables.append_new(self.spark, self.lake, self.spec, batch, ["fetch_id"])
+        months = [r[0] for r in batch.select(url_month("url")).distinct().collect()]
         if not months:
             return
-        log = tables.read_table(self.spark, self.lake, self.spec)
-        inputs = BronzeInputs(log, self.raw.report_lines())
-        run = run_bronze_ingest(inputs, self.lake, months, run_id=f"stream-{batch_id}")
+        run_id = f"stream-{batch_id}"
+        log = tables.read_table(self.spark, self.lake, self.spec).where(url_month("url").isin(months))
+        lines = self.raw.report_lines().join(log.select("sha256").distinct(), "sha256", "left_semi")
+        run_bronze_ingest(BronzeInputs(log, lines), self.lake, months, run_id)
         if self.silver:
-            changed = [r[0] for r in run.written.select("reference_month").distinct().collect()]
+            changed = [r[0] for r in tables.announced(self.spark, self.lake, CHANGES_TABLE, "bronze", run_id).collect()]
             if changed:
-                run_silver_build(read_bronze(self.spark, self.lake, changed), self.lake, run_id=f"stream-{batch_id}")
+                run_silver_build(read_bronze(self.spark, self.lake, changed), self.lake, run_id)
 
 
 def run_stream(spark: SparkSession, root: str, lake: str, silver: bool) -> None:
