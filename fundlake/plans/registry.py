@@ -143,19 +143,24 @@ class Registry:
 
 # ---- queries ---------------------------------------------------------------------
 
-CLASS_SNAPSHOTS = TableSpec(
-    "silver/cvm/registry_classes",
-    _schema(
-        ("id_registro_classe", T.LongType()), ("id_registro_fundo", T.LongType()), ("cnpj_classe", T.StringType()),
-        ("denominacao_social", T.StringType()), ("situacao", T.StringType()), ("classificacao", T.StringType()),
-        ("classificacao_anbima", T.StringType()), ("indicador_desempenho", T.StringType()),
-        ("classe_cotas", T.StringType()), ("publico_alvo", T.StringType()), ("data_inicio", T.DateType()),
-        ("snapshot_date", T.DateType()),
-    ),
-    ("snapshot_date",),
+# Per registry table: the column that identifies an entity, and the CNPJs it must have.
+REGISTRY_KEYS = {
+    "registry_funds": ("id_registro_fundo", ["cnpj_fundo"]),
+    "registry_classes": ("id_registro_classe", ["cnpj_classe"]),
+    "registry_subclasses": ("id_subclasse", []),
+}
+DROPPED_IDS = TableSpec(
+    "control/cvm/registry_dropped_ids",
+    _schema(("id", T.StringType()), ("snapshot_date", T.DateType()), ("registry", T.StringType())),
+    ("registry",),
 )
 
 
+def snapshot_table(name: str, schema: T.StructType) -> TableSpec:
+    """The stored form of a registry table: its own columns, partitioned by snapshot date."""
+    return TableSpec(f"silver/cvm/{name}", schema, ("snapshot_date",))
+
+
 def clean_table(df: DataFrame, id_col: str, cnpj_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Normalized rows (case kept), one per (id, snapshot), CNPJs of 14 digits only.
 
@@ -168,18 +173,30 @@ def clean_table(df: DataFrame, id_col: str, cnpj_cols: list[str]) -> tuple[DataF
     return one_per_snapshot(n, id_col, values), conflicting_ids(n, id_col, values)
 
 
-def registry_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Clean class snapshots, stored partitioned by snapshot date and read back.
+def load_registry(snapshots: DataFrame, name: str, lake: str) -> DataFrame:
+    """Store the clean snapshots of one registry table and the ids left out; returns the former.
 
-    Funds and subclasses get the same treatment through :func:`clean_table`.
+    Every snapshot date in ``snapshots`` is replaced, and so is the table's list of ids
+    that a snapshot repeats with differing values.
     """
-    reg = Registry(spark, root)
-    rows, _dropped = clean_table(reg.raw.registry_classes(), "id_registro_classe", ["cnpj_classe"])
+    spark = snapshots.sparkSession
+    id_col, cnpj_cols = REGISTRY_KEYS[name]
+    rows, dropped = clean_table(snapshots, id_col, cnpj_cols)
+    spec = snapshot_table(name, rows.schema)
+    tables.overwrite_partitions(rows, lake, spec, snapshots)
+    dropped = dropped.select(F.col(id_col).alias("id"), "snapshot_date", F.lit(name).alias("registry"))
+    tables.overwrite_partitions(dropped, lake, DROPPED_IDS, spark.range(1).select(F.lit(name).alias("registry")))
+    return tables.read_table(spark, lake, spec)
+
+
+def registry_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fund, class and subclass snapshots; returns the stored classes."""
+    raw = Registry(spark, root).raw
     lake = new_lake(spark, "registry")
-    tables.overwrite_partitions(rows, lake, CLASS_SNAPSHOTS, rows.select("snapshot_date").distinct())
-    out = tables.read_table(spark, lake, CLASS_SNAPSHOTS)
-    return out.select("id_registro_classe", "snapshot_date", *[c for c in CLASS_SNAPSHOTS.schema.fieldNames()
-                                                               if c not in ("id_registro_classe", "snapshot_date")])
+    stored = {name: load_registry(raw.table(name), name, lake) for name in REGISTRY_KEYS}
+    classes = stored["registry_classes"]
+    key = ["id_registro_classe", "snapshot_date"]
+    return classes.select(*key, *[c for c in classes.columns if c not in key])
 
 
 def registry_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -365,28 +382,34 @@ PIT_ATTRS = ["id_registro_classe", "classificacao", "classe_cotas", "publico_alv
              "cpf_cnpj_gestor"]
 
 
+def one_class_at_a_time(dim: DataFrame) -> DataFrame:
+    """The dimension cut into spans in which each CNPJ has one class: the smallest valid id.
+
+    The dates on which any class of a CNPJ starts or ends bound its spans.
+    """
+    dates = dim.select("cnpj_classe", F.explode(F.array("valid_from", "valid_to")).alias("start"))
+    spans = dates.where(F.col("start").isNotNull()).distinct().withColumn(
+        "end", F.lead("start").over(Window.partitionBy("cnpj_classe").orderBy("start")))
+    valid = (F.col("valid_from") <= F.col("start")) & (F.col("valid_to").isNull() | (F.col("start") < F.col("valid_to")))
+    held = spans.join(dim, "cnpj_classe").where(valid)
+    attrs = F.min_by(F.struct(*PIT_ATTRS), F.col("id_registro_classe")).alias("a")
+    return held.groupBy("cnpj_classe", "start", "end").agg(attrs).select("cnpj_classe", "start", "end", "a.*")
+
+
 def point_in_time(kept: DataFrame, dim: DataFrame) -> DataFrame:
     """Each kept row with the class attributes valid on its report date (null when none).
 
-    An equi-join on the CNPJ with the interval as a join condition; the dimension is
-    small and Spark broadcasts it when its measured size allows. When several classes
-    match, the smallest id wins, so every kept row gives exactly one row.
+    An equi-join on the CNPJ with the span as a join condition. At most one span of a
+    CNPJ covers a date, so every kept row gives exactly one row and is never regrouped;
+    Spark broadcasts the dimension when its measured size allows.
     """
-    d = dim.select(F.col("cnpj_classe").alias("_cnpj"), "valid_from", "valid_to", *PIT_ATTRS)
+    d = one_class_at_a_time(dim).withColumnRenamed("cnpj_classe", "_cnpj")
     cond = (
         (kept["fund_class_cnpj"] == d["_cnpj"])
-        & (d["valid_from"] <= kept["report_date"])
-        & (d["valid_to"].isNull() | (kept["report_date"] < d["valid_to"]))
-    )
-    j = kept.join(d, cond, "left")
-    key = ["fund_class_cnpj", "subclass_id", "report_date"]
-    attrs = F.struct(*[F.col(c) for c in PIT_ATTRS])
-    others = [c for c in kept.columns if c not in key]
-    best = j.groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in others],
-        F.min_by(attrs, F.coalesce(F.col("id_registro_classe"), F.lit(2**62).cast("bigint"))).alias("_a"),
+        & (d["start"] <= kept["report_date"])
+        & (d["end"].isNull() | (kept["report_date"] < d["end"]))
     )
-    return best.select(*key, *others, *[F.col(f"_a.{c}").alias(c) for c in PIT_ATTRS])
+    return kept.join(d, cond, "left").select(*[kept[c] for c in kept.columns], *[d[c] for c in PIT_ATTRS])
 
 
 def pit_rows(spark: SparkSession, root: str) -> DataFrame:
