@@ -21,6 +21,7 @@ from fundlake.operators.parse import (
     line_flags,
     required_columns,
     split_lines,
+    typed_value,
     with_text,
 )
 from fundlake.sources.downloads import contents, downloads, member_error
@@ -33,7 +34,7 @@ def checked_lines(report_files: DataFrame, report_lines: DataFrame,
     return line_flags(with_text(split, contract), contract, FUND_DAILY_TYPES)
 
 
-def content_stats(checked: DataFrame) -> DataFrame:
+def content_stats(checked: DataFrame, contract: FileContract = FUND_DAILY) -> DataFrame:
     """Per content: line count and the number of lines breaking each rule (one pass)."""
     ok = F.col("shape_ok")
     return checked.groupBy("sha256").agg(
@@ -45,9 +46,26 @@ def content_stats(checked: DataFrame) -> DataFrame:
         F.count_if(ok & F.col("cast_failed")).alias("cast_lines"),
         F.min(F.when(ok, F.col("line_month"))).alias("min_month"),
         F.max(F.when(ok, F.col("line_month"))).alias("max_month"),
+        F.min(F.when(ok, first_fault(contract))).alias("fault"),
     )
 
 
+def first_fault(contract: FileContract = FUND_DAILY) -> F.Column:
+    """The line's first empty or badly written value in header order, null if it has none.
+
+    Faults compare by column, an empty value before a bad one, and then by line.
+    """
+    found = []
+    for i, c in enumerate(contract.canonical_columns):
+        text = F.col(c.lower())
+        bad = text.isNotNull() & (~format_ok(contract, c) | typed_value(contract, c, FUND_DAILY_TYPES).isNull())
+        empty = F.lit(False) if c in contract.optional else text.isNull()
+        for order, rule, wrong in ((2 * i, "empty_value", empty), (2 * i + 1, "bad_value", bad)):
+            found.append(F.when(wrong, F.struct(F.lit(order).alias("order"), "line_no", F.lit(rule).alias("rule"),
+                                                F.lit(c.lower()).alias("canonical"), text.alias("text"))))
+    return F.coalesce(*found)
+
+
 def judged_downloads(report_files: DataFrame, report_lines: DataFrame,
                      contract: FileContract = FUND_DAILY) -> DataFrame:
     """One row per download with ``valid`` and, when invalid, the first rule it breaks.
@@ -58,7 +76,7 @@ def judged_downloads(report_files: DataFrame, report_lines: DataFrame,
     """
     d = downloads(report_files)
     c = contents(report_files, contract).select("sha256", "layout_version", "header_fields")
-    stats = content_stats(checked_lines(report_files, report_lines, contract))
+    stats = content_stats(checked_lines(report_files, report_lines, contract), contract)
     j = d.join(c, "sha256", "left").join(stats, "sha256", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0))
     month = F.col("reference_month")
@@ -113,7 +131,7 @@ def _unpivot_counts(wide: DataFrame, names: list[str], value: str) -> DataFrame:
     return long.where(F.col(value) > 0)
 
 
-def _header_name(contract: FileContract) -> F.Column:
+def header_name(contract: FileContract) -> F.Column:
     """Header name of a canonical column in the content's own layout."""
     expr = None
     for version in sorted(contract.layouts):
@@ -134,7 +152,7 @@ def required_check(report_files: DataFrame, report_lines: DataFrame,
         *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
     )
     long = _unpivot_counts(wide, cols, "empty_values")
-    return long.select("sha256", _header_name(contract).alias("column"), "empty_values")
+    return long.select("sha256", header_name(contract).alias("column"), "empty_values")
 
 
 def format_check(report_files: DataFrame, report_lines: DataFrame,
@@ -146,7 +164,7 @@ def format_check(report_files: DataFrame, report_lines: DataFrame,
         *[F.count_if(~format_ok(contract, c)).alias(c.lower()) for c in cols]
     )
     long = _unpivot_counts(wide, [c.lower() for c in cols], "bad_values")
-    return long.select("sha256", _header_name(contract).alias("column"), "bad_values")
+    return long.select("sha256", header_name(contract).alias("column"), "bad_values")
 
 
 def typed_lines(report_files: DataFrame, report_lines: DataFrame,
@@ -195,7 +213,7 @@ def violation_samples(report_files: DataFrame, report_lines: DataFrame,
         .where(F.col("v").isNotNull())
         .select("sha256", "line_no", "layout_version", "v.rule", "v.canonical", "v.text")
     )
-    fmt = fmt.withColumn("column", _header_name(contract)).drop("canonical", "layout_version")
+    fmt = fmt.withColumn("column", header_name(contract)).drop("canonical", "layout_version")
     date_col = contract.date_column.lower()
     per = period_check(report_files, report_lines, contract)
     texts = aligned.select("sha256", "line_no", F.col(date_col).alias("text"))

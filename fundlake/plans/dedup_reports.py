@@ -21,7 +21,7 @@ KEY = ["fund_class_cnpj", "subclass_id", "report_date"]
 
 def conform_rename(spark: SparkSession, root: str) -> DataFrame:
     """Every bronze row under the panel's English names, CNPJ digits only, with net flow."""
-    return FundData(spark, root).silver.conformed.select(*SILVER_SCHEMA.fieldNames())
+    return FundData(spark, root).conformed.select(*SILVER_SCHEMA.fieldNames())
 
 
 def id_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def id_length_check(spark: SparkSession, root: str) -> DataFrame:
 
 def net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sums of subscriptions, redemptions and net flow, duplicates included."""
-    c = FundData(spark, root).silver.conformed
+    c = FundData(spark, root).conformed
     return c.groupBy("reference_month").agg(
         F.sum("subscriptions").cast("decimal(38,2)").alias("subscriptions"),
         F.sum("redemptions").cast("decimal(38,2)").alias("redemptions"),
@@ -46,7 +46,7 @@ def net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def type_priority(spark: SparkSession, root: str) -> DataFrame:
     """Every type label with its priority tier and row count."""
-    c = FundData(spark, root).silver.conformed
+    c = FundData(spark, root).conformed
     return c.groupBy("fund_type").agg(F.count(F.lit(1)).alias("rows")).select(
         "fund_type", dedup.tier().alias("tier"), "rows"
     )

@@ -20,7 +20,7 @@ from fundlake.operators.merge import upsert
 from fundlake.plans.dedup_reports import SILVER_KEPT_SQL
 from fundlake.plans.panel import FundData
 from fundlake.plans.rates import benchmark_factors, rates
-from fundlake.plans.registry import Registry, point_in_time
+from fundlake.plans.registry import Registry, dim_subclass, point_in_time
 from fundlake.session import new_lake
 
 SERIES = ["fund_class_cnpj", "subclass_id"]
@@ -141,6 +141,23 @@ def _pit(spark: SparkSession, root: str) -> DataFrame:
     return point_in_time(reg.data.kept, reg.class_dimension)
 
 
+def month_end_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' month-end balance with its flow over the month and its class's attributes.
+
+    Months are aggregated before the join, so the registry meets one row per series and
+    month instead of every daily report.
+    """
+    reg = Registry(spark, root)
+    return point_in_time(series_months(reg.data.panel), reg.class_dimension)
+
+
+def series_months(kept: DataFrame) -> DataFrame:
+    """Per series and month: its last report's date and net assets, and all its net flow."""
+    last = F.max_by(F.struct("report_date", "net_assets"), F.col("report_date"))
+    months = kept.groupBy(*SERIES, "reference_month").agg(last.alias("_r"), F.sum("net_flow").cast("decimal(38,2)").alias("net_flow"))
+    return months.select(*SERIES, "reference_month", "_r.report_date", "_r.net_assets", "net_flow")
+
+
 def industry_totals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly industry totals without funds of funds."""
     p = _pit(spark, root)
@@ -163,9 +180,7 @@ def industry_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def fic_double_count_gap(spark: SparkSession, root: str) -> DataFrame:
     """How much counting funds of funds overstates month-end net assets."""
-    p = _pit(spark, root)
-    ends = month_end(p.select(*KEY, "reference_month", "net_assets", "classe_cotas"))
-    per = ends.groupBy("reference_month").agg(
+    per = month_end_attributes(spark, root).groupBy("reference_month").agg(
         F.sum("net_assets").cast("decimal(38,2)").alias("net_assets_all"),
         F.sum(F.when(~is_fof(), F.col("net_assets")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("net_assets_direct"),
     )
@@ -203,9 +218,7 @@ def previous_month(df: DataFrame, keys: list[str], value: str, months: int = 1,
 
 
 def manager_shares(spark: SparkSession, root: str) -> DataFrame:
-    p = _pit(spark, root)
-    ends = month_end(p.select(*KEY, "reference_month", "net_assets", "classe_cotas", "cpf_cnpj_gestor"))
-    ends = ends.where(~is_fof() & F.col("cpf_cnpj_gestor").isNotNull())
+    ends = month_end_attributes(spark, root).where(~is_fof() & F.col("cpf_cnpj_gestor").isNotNull())
     per = ends.groupBy("reference_month", "cpf_cnpj_gestor").agg(
         F.sum("net_assets").cast("decimal(38,2)").alias("net_assets")
     )
@@ -231,6 +244,57 @@ def manager_top_ranking(spark: SparkSession, root: str, top: int = 10) -> DataFr
     return r.select("reference_month", F.col("rank").cast("int"), "cpf_cnpj_gestor", "net_assets", "share")
 
 
+def split_growth(ends: DataFrame) -> DataFrame:
+    """Monthly change of net assets by classification: money that came in, and market result.
+
+    ``ends`` has the columns of :func:`month_end_attributes`. Only series that also
+    reported in the previous calendar month count, without funds of funds.
+    """
+    both = previous_month(ends, SERIES, "net_assets", alias="opening").where(F.col("opening").isNotNull() & ~is_fof())
+    per = both.groupBy("reference_month", "classificacao").agg(
+        F.count(F.lit(1)).alias("series"),
+        *[F.sum(c).cast("decimal(38,2)").alias(name)
+          for c, name in (("opening", "opening"), ("net_flow", "net_flow"), ("net_assets", "closing"))],
+    )
+    result = (F.col("closing") - F.col("opening") - F.col("net_flow")).cast("decimal(38,2)")
+    return per.withColumn("market_result", result).select(
+        "reference_month", "classificacao", "series", "opening", "net_flow", "market_result", "closing",
+        F.try_divide(F.col("market_result").cast("double"), F.col("opening").cast("double")).alias("market_rate"),
+    )
+
+
+def asset_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Why the industry grows: new money against market result, by classification."""
+    # The months are read twice, as this month's and as the previous one's.
+    ends = tables.materialize(month_end_attributes(spark, root), new_lake(spark, "stage"), "month-ends")
+    return split_growth(ends)
+
+
+def by_subclass_flags(ends: DataFrame, subclasses: DataFrame) -> DataFrame:
+    """Month-end money and flows by the pension and exclusive flags of the subclass.
+
+    Series without a subclass, or with one that the registry does not know on that date,
+    have null flags. Rows are summed per subclass and date before the join, so the many
+    series without a subclass do not meet in one task.
+    """
+    sums = ends.where(~is_fof()).groupBy("reference_month", "subclass_id", "report_date").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("net_assets").alias("net_assets"), F.sum("net_flow").alias("net_flow"))
+    s = subclasses.select("id_subclasse", "valid_from", "valid_to", "previdencia", "exclusivo")
+    valid = (F.col("valid_from") <= F.col("report_date")) & (F.col("valid_to").isNull() | (F.col("report_date") < F.col("valid_to")))
+    per = sums.join(s, (F.col("subclass_id") == F.col("id_subclasse")) & valid, "left").groupBy(
+        "reference_month", "previdencia", "exclusivo").agg(
+        F.sum("series").alias("series"),
+        F.sum("net_assets").cast("decimal(38,2)").alias("net_assets"),
+        F.sum("net_flow").cast("decimal(38,2)").alias("net_flow"))
+    total = F.sum("net_assets").over(Window.partitionBy("reference_month"))
+    return per.withColumn("share", F.try_divide(F.col("net_assets").cast("double"), total.cast("double")))
+
+
+def pension_money(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the industry is pension money or money of exclusive investors."""
+    return by_subclass_flags(month_end_attributes(spark, root), dim_subclass(spark, root))
+
+
 def retail_participation(spark: SparkSession, root: str) -> DataFrame:
     """Month-end shareholders by classification and audience, with the monthly change."""
     reg = Registry(spark, root)

@@ -3,7 +3,8 @@
 ``FundData`` opens the raw tables of a folder and exposes, as cached lazy
 DataFrames, the judged downloads, the bronze rows each url's latest valid download
 gives, and the silver resolution over them. Nothing runs until an action, so each
-query only pays for the part of the plan it uses, and Catalyst prunes the rest.
+query only pays for the part of the plan it uses, and Catalyst prunes the rest. The
+exceptions are the frames that jobs read several times; these are written once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import BRONZE_SCHEMA, SILVER_SCHEMA
 from fundlake.operators import tables
+from fundlake.operators.conform import conform
 from fundlake.plans.bronze import BronzeInputs
 from fundlake.plans.silver import SilverInputs
 from fundlake.session import new_lake
@@ -45,9 +47,19 @@ class FundData:
         """Bronze rows with the ``shard`` column, as the bronze load writes them."""
         return self.bronze_inputs.bronze
 
+    @cached_property
+    def conformed(self) -> DataFrame:
+        """Every bronze row in the panel's names, before deduplication."""
+        return conform(self.bronze)
+
     @cached_property
     def silver(self) -> SilverInputs:
-        return SilverInputs(self.bronze)
+        """The silver resolution over bronze rows that are staged once.
+
+        Its checks, windows and counts each refer to the bronze rows. Staging them keeps
+        the raw lines from being split and converted again for every reference.
+        """
+        return SilverInputs(tables.materialize(self.bronze, new_lake(self.spark, "stage"), "bronze"))
 
     @cached_property
     def panel(self) -> DataFrame:

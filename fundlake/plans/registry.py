@@ -21,6 +21,8 @@ from fundlake.plans.panel import FundData
 from fundlake.session import new_lake
 
 CLASS_TRACKED = ["cnpj_classe", "classificacao", "indicador_desempenho", "classe_cotas", "publico_alvo", "situacao"]
+FUND_HISTORY = ["cnpj_fundo", "tipo_fundo", "denominacao_social", "situacao", "cpf_cnpj_gestor", "cnpj_administrador"]
+SUBCLASS_HISTORY = ["id_registro_classe", "situacao", "publico_alvo", "exclusivo", "previdencia"]
 FUND_TRACKED = ["id_registro_fundo", "cpf_cnpj_gestor", "cnpj_administrador"]
 
 
@@ -179,12 +181,16 @@ def load_registry(snapshots: DataFrame, name: str, lake: str) -> DataFrame:
     Every snapshot date in ``snapshots`` is replaced, and so is the table's list of ids
     that a snapshot repeats with differing values.
     """
-    spark = snapshots.sparkSession
     id_col, cnpj_cols = REGISTRY_KEYS[name]
     rows, dropped = clean_table(snapshots, id_col, cnpj_cols)
+    return _store(rows, dropped, snapshots, name, lake)
+
+
+def _store(rows: DataFrame, dropped: DataFrame, snapshots: DataFrame, name: str, lake: str) -> DataFrame:
+    spark = rows.sparkSession
     spec = snapshot_table(name, rows.schema)
     tables.overwrite_partitions(rows, lake, spec, snapshots)
-    dropped = dropped.select(F.col(id_col).alias("id"), "snapshot_date", F.lit(name).alias("registry"))
+    dropped = dropped.select(F.col(REGISTRY_KEYS[name][0]).cast("string").alias("id"), "snapshot_date", F.lit(name).alias("registry"))
     tables.overwrite_partitions(dropped, lake, DROPPED_IDS, spark.range(1).select(F.lit(name).alias("registry")))
     return tables.read_table(spark, lake, spec)
 
@@ -236,6 +242,30 @@ def dim_fund_class(spark: SparkSession, root: str) -> DataFrame:
     return Registry(spark, root).dim_fund_class()
 
 
+def dimension(snapshots: DataFrame, name: str, tracked: list[str], lake: str) -> DataFrame:
+    """History of the ``tracked`` values of one registry table's entities.
+
+    One clean row per entity and snapshot is stored in the lake first, with the ids left
+    out because a snapshot repeats them with differing values. Ids are taken as written.
+    """
+    id_col = REGISTRY_KEYS[name][0]
+    values = normalized(snapshots.select(*tracked, F.struct(id_col, "snapshot_date").alias("_key")), upper=True)
+    values = values.select(f"_key.{id_col}", "_key.snapshot_date", *tracked)
+    rows = _store(one_per_snapshot(values, id_col, tracked), conflicting_ids(values, id_col, tracked), snapshots, name, lake)
+    return history(rows, snapshot_index(snapshots), id_col, tracked)
+
+
+def dim_fund(spark: SparkSession, root: str) -> DataFrame:
+    """Who managed and administered each fund, under which name and status, and when."""
+    return dimension(Registry(spark, root).raw.registry_funds(), "registry_funds", FUND_HISTORY, new_lake(spark, "registry"))
+
+
+def dim_subclass(spark: SparkSession, root: str) -> DataFrame:
+    """Class, audience, pension and exclusive flags of each subclass, and when they held."""
+    return dimension(Registry(spark, root).raw.registry_subclasses(), "registry_subclasses", SUBCLASS_HISTORY,
+                     new_lake(spark, "registry"))
+
+
 def registry_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: classes added, removed, changed and unchanged against the previous one."""
     reg = Registry(spark, root)
