@@ -63,6 +63,31 @@ def test_repeated_line_sequences_keep_their_first_place(spark, prose):
     assert [rows[i].text for i in (2, 3, 4, 5)] == texts[2:]
 
 
+def test_short_repeated_sequences_go_in_full(spark, prose):
+    def plain(texts):
+        seen, out = set(), []
+        for text in texts:
+            lines, gone = text.split("\n"), set()
+            written = [i for i, line in enumerate(lines) if line.strip()]
+            for i, j in zip(written, written[1:], strict=False):
+                if (lines[i], lines[j]) in seen:
+                    gone |= {*range(i, j + 1)}
+                seen.add((lines[i], lines[j]))
+            out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+        return out
+
+    texts = []
+    for size in (2, 2, 2, 2, 3, 5, 10):
+        block = "\n".join(prose(5) for _ in range(size))
+        texts += [block, f"{prose(4)}\n{block}\n{prose(4)}", block]
+    single = prose(6)
+    texts += [f"{single}\n\n\n{prose(4)}", f"{prose(4)}\n\n\n{single}", "x\n\ny", "z\nx\n\ny\n", "a\na\na"]
+    rows = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], SCHEMA)).collect()}
+    assert [rows[i].text for i in range(len(texts))] == plain(texts)
+    assert rows[2].text == "" and (rows[4].removed_chunks, rows[4].removed_lines) == (1, 2)
+    assert rows[21].text == texts[21] and rows[22].text == texts[22]
+
+
 def test_shared_passages_are_found_inside_paragraphs(spark, prose):
     texts = []
     for _ in range(20):
