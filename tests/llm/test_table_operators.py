@@ -83,3 +83,18 @@ def test_weights_meet_tempered_margins(spark, prose):
         after = (mixed.tokens * mixed.weight).groupby(key).sum() / (mixed.tokens * mixed.weight).sum()
         assert np.allclose(after.sort_index(), wanted.sort_index(), atol=0.01)
     assert mixing.with_mix(documents.limit(0)).count() == 0
+
+
+def test_sampled_tokens_meet_the_targets(spark, prose):
+    texts = [prose(20 + i) for i in range(20)]
+    rows = [(i, texts[i % 20], "en" if i % 10 else "fr", f"s{i % 3}" if i % 100 else "small") for i in range(20000)]
+    documents = spark.createDataFrame(rows, f"{SCHEMA}, lang string, source string")
+    mixed = mixing.with_mix(documents).select("doc_id", "source", "lang", "mix.*").toPandas()
+    drawn = mixed.tokens * mixed.copies
+    assert abs(drawn.sum() / mixed.tokens.sum() - mixing.KEEP_TOKENS) < 0.02
+    for column in ("source", "lang"):
+        before = mixed.tokens.groupby(mixed[column]).sum() / mixed.tokens.sum()
+        wanted = before ** mixing.TEMPER / (before ** mixing.TEMPER).sum()
+        assert np.allclose(drawn.groupby(mixed[column]).sum() / drawn.sum(), wanted, atol=0.01)
+    kept = mixing.sample_mix(spark, documents, "").groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in kept} == dict(mixed[mixed.copies > 0][["doc_id", "copies"]].to_numpy())
