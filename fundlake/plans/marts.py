@@ -245,26 +245,48 @@ def manager_top_ranking(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
 
 def split_growth(ends: DataFrame) -> DataFrame:
-    """Monthly change of net assets by classification: money that came in, and market result.
-
-    ``ends`` has the columns of :func:`month_end_attributes`. Only series that also
-    reported in the previous calendar month count, without funds of funds.
+    """Monthly change of net assets by classification: new money, market result, launches and closures.
+
+    ``ends`` has the columns of :func:`month_end_attributes`. Funds of funds are left out,
+    as if they did not report.
+    ``closing`` is ``opening + net_flow + market_result + launched - closed``: a series
+    without a report in the previous calendar month brings its month-end assets as
+    ``launched``, and one without a report in this month takes its last ones away as
+    ``closed``, under its last classification. Months whose previous month is missing for
+    all series are left out, as nothing tells their launches from the edge of the data.
     """
-    both = previous_month(ends, SERIES, "net_assets", alias="opening").where(F.col("opening").isNotNull() & ~is_fof())
-    per = both.groupBy("reference_month", "classificacao").agg(
-        F.count(F.lit(1)).alias("series"),
-        *[F.sum(c).cast("decimal(38,2)").alias(name)
-          for c, name in (("opening", "opening"), ("net_flow", "net_flow"), ("net_assets", "closing"))],
+    money = ends.where(~is_fof())
+    now = money.select(*SERIES, "reference_month", "classificacao", "net_flow", F.col("net_assets").alias("closing"), F.lit(True).alias("_now"))
+    before = money.select(*[F.col(k).alias(f"_p_{k}") for k in SERIES], F.add_months("reference_month", 1).alias("_p_month"),
+                          F.col("classificacao").alias("_p_class"), F.col("net_assets").alias("opening"), F.lit(True).alias("_before"))
+    on = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in SERIES] + [F.col("reference_month") == F.col("_p_month")]
+    launched, closed = F.col("_before").isNull(), F.col("_now").isNull()
+    both = ~launched & ~closed
+    every = now.join(before, on, "full").select(
+        F.coalesce("reference_month", "_p_month").alias("reference_month"),
+        F.when(closed, F.col("_p_class")).otherwise(F.col("classificacao")).alias("classificacao"),
+        "opening", "closing", F.when(both, F.col("net_flow")).alias("net_flow"),
+        F.when(launched, F.col("closing")).alias("launched"), F.when(closed, F.col("opening")).alias("closed"),
+        *[c.cast("int").alias(name) for c, name in ((both, "series"), (launched, "launched_series"), (closed, "closed_series"))],
+    )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,2)").alias(name)
+    per = every.groupBy("reference_month", "classificacao").agg(
+        *[F.sum(c).alias(c) for c in ("series", "launched_series", "closed_series")],
+        *[total(c) for c in ("opening", "net_flow", "closing", "launched", "closed")],
     )
-    result = (F.col("closing") - F.col("opening") - F.col("net_flow")).cast("decimal(38,2)")
+    months = ends.select("reference_month").distinct()
+    per = per.join(months.intersect(months.select(F.add_months("reference_month", 1))), "reference_month", "left_semi")
+    stayed = F.col("opening") - F.col("closed")
+    result = (F.col("closing") - F.col("launched") - stayed - F.col("net_flow")).cast("decimal(38,2)")
     return per.withColumn("market_result", result).select(
         "reference_month", "classificacao", "series", "opening", "net_flow", "market_result", "closing",
-        F.try_divide(F.col("market_result").cast("double"), F.col("opening").cast("double")).alias("market_rate"),
+        F.try_divide(F.col("market_result").cast("double"), stayed.cast("double")).alias("market_rate"),
+        "launched_series", "launched", "closed_series", "closed",
     )
 
 
 def asset_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Why the industry grows: new money against market result, by classification."""
+    """Why the industry grows: new money, market result, launches and closures, by classification."""
     # The months are read twice, as this month's and as the previous one's.
     ends = tables.materialize(month_end_attributes(spark, root), new_lake(spark, "stage"), "month-ends")
     return split_growth(ends)

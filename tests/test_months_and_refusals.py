@@ -23,7 +23,16 @@ def test_growth_counts_series_that_reported_in_both_months(spark):
                          ("1", "S", 1, 0, 0, "A", "N"), ("1", "S", 2, 5, 5, None, "N"),
                          ("2", None, 1, 7, 0, "A", "S"), ("2", None, 2, 8, 0, "A", "S")])
     got = {r.classificacao: tuple(r)[2:] for r in marts.split_growth(ends).collect()}
-    assert got == {"B": (1, 100, 10, 20, 130, 0.2), None: (1, 0, 5, 0, 5, None)}
+    assert got == {"B": (1, 100, 10, 20, 130, 0.2, 0, 0, 0, 0), None: (1, 0, 5, 0, 5, None, 0, 0, 0, 0)}
+
+
+def test_growth_adds_up_with_launched_and_closed_series(spark):
+    ends = _ends(spark, [("1", None, 1, 100, 0, "A", None), ("1", None, 2, 130, 10, "A", None), ("1", None, 3, 130, 0, "A", None),
+                         ("2", None, 1, 40, 0, "A", None), ("3", "S", 2, 70, 65, "A", None), ("3", "S", 3, 80, 5, "B", None),
+                         ("4", None, 2, 9, 9, "A", "S")])
+    got = {(r.reference_month.month, r.classificacao): tuple(r)[2:] for r in marts.split_growth(ends).collect()}
+    assert got == {(2, "A"): (1, 140, 10, 20, 200, 0.2, 1, 70, 1, 40), (3, "A"): (1, 130, 0, 0, 130, 0.0, 0, 0, 0, 0),
+                   (3, "B"): (1, 70, 5, 5, 80, 5 / 70, 0, 0, 0, 0)}
 
 
 def test_flags_are_those_valid_at_the_month_end(spark):
