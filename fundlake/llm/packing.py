@@ -38,7 +38,7 @@ GROUP_PIECES = 8192
 ROUNDS = 4
 # One sequence in so many is exchanged too: those with the most pieces, which fill gaps elsewhere.
 FILLER = 5
-# Words whose ids a worker remembers; beyond that it starts afresh.
+# After so many words a worker starts a new memory of their ids, and keeps the one before.
 KNOWN_WORDS = 500_000
 # Rounding functions u(k) tried for the lower bound; larger k add nothing in practice.
 ROUNDING = range(1, 33)
@@ -48,8 +48,9 @@ ID_BYTES = 4
 class Encoder:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    No token spans white space, so a text's ids are those of its words in turn, and each
-    distinct word has to be encoded only once.
+    No token spans white space, so a text's ids are those of its words in turn, and a word
+    has to be encoded only if it is not remembered. Words that go on occurring move from the
+    older memory to the recent one before the older is dropped.
     """
 
     def __init__(self, model: str):
@@ -57,27 +58,30 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(words - self.known.keys())
+        if len(self.recent) > KNOWN_WORDS:
+            self.older, self.recent = self.recent, {}
+        unseen = words - self.recent.keys()
+        new = list(unseen - self.older.keys())
+        self.recent.update((w, self.older[w]) for w in unseen & self.older.keys())
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded, strict=True))
+        self.recent.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded, strict=True))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of short texts, whose new words are encoded together."""
         words = [text.split() for text in texts]
         self._learn(set(chain.from_iterable(words)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return [b"".join(map(self.recent.__getitem__, w)) for w in words]
 
     def encode_long(self, text: bytes) -> bytes:
         """Ids of one text of any length."""
         out = []
         for words in word_blocks(text):
             self._learn(set(words))
-            out.append(b"".join(map(self.known.__getitem__, words)))
+            out.append(b"".join(map(self.recent.__getitem__, words)))
         return b"".join(out)
 
 

@@ -91,3 +91,13 @@ def test_long_text_is_encoded_in_blocks(spark, tokenizer):
     text = "a b c zz\n" * 150_000
     rows = packing.token_pieces(_documents(spark, [text, "b"]), tokenizer, with_ids=False).collect()
     assert sum(r.length for r in rows if r.doc_id == 0) == 600_001
+
+
+def test_remembered_words_keep_their_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 2)
+    with open(tokenizer, encoding="utf-8") as model:
+        encoder = packing.Encoder(model.read())
+    for text in ("a b", "a c new", "b a", "c c b", "zz a b c", ""):
+        wanted = [WORDS.get(w, 1) for w in text.split()]
+        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == wanted
+        assert np.frombuffer(encoder.encode_long(text.encode()), "<u4").tolist() == wanted
