@@ -6,7 +6,7 @@ types never depend on what a file happened to contain.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -18,7 +18,8 @@ class FileContract:
     ``layouts`` maps a layout version to its exact header columns. ``renames`` maps
     old header names to the canonical (newest layout) names. ``formats`` maps a
     canonical column to the whole-value regex its non-empty text must match, and
-    ``optional`` lists the only columns that may be empty.
+    ``optional`` lists the only columns that may be empty. A file covers one ``period``,
+    a month or a year, which its name gives as ``period_format``.
     """
 
     layouts: dict[int, tuple[str, ...]]
@@ -28,6 +29,8 @@ class FileContract:
     separator: str
     member_pattern: str
     date_column: str
+    period: str = "month"
+    period_format: str = "yyyyMM"
 
     def canonical(self, name: str) -> str:
         return self.renames.get(name, name)
@@ -73,6 +76,9 @@ FUND_DAILY = FileContract(
     date_column="DT_COMPTC",
 )
 
+# The same reports of 2000 to 2020, in one file a year.
+FUND_YEARLY = replace(FUND_DAILY, member_pattern="inf_diario_fi_{yyyy}.csv", period="year", period_format="yyyy")
+
 MONEY = T.DecimalType(38, 2)
 QUOTA = T.DecimalType(38, 12)
 
@@ -236,6 +242,20 @@ FAILURES_TABLE = TableSpec(
     ),
 )
 
+# What the lines of each content alone decide, so that no later load reads them again to judge it.
+CHECKED_TABLE = TableSpec(
+    "control/cvm/fund_daily_checked_contents",
+    _schema(
+        ("sha256", T.StringType()),
+        *[(f"{c}lines", T.LongType()) for c in ("", "non_ascii_", "ragged_", "empty_", "format_", "cast_")],
+        ("min_month", T.DateType()),
+        ("max_month", T.DateType()),
+        ("fault", _schema(("order", T.IntegerType()), ("line_no", T.LongType()), ("rule", T.StringType()),
+                          ("canonical", T.StringType()), ("text", T.StringType()))),
+        ("duplicate_key_rows", T.LongType()),
+    ),
+)
+
 # Per file of silver: what became of its rows, and the keys that no rule resolved.
 SILVER_REPORT_TABLE = TableSpec(
     "control/cvm/fund_daily_silver_report",

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A monthly file name ends in _YYYYMM.zip; the shard is the folder before it.
-_URL_MONTH = r"_([0-9]{6})\.zip$"
+# A file name ends in its period, _YYYYMM.zip or _YYYY.zip; the shard is the folder before it.
 _URL_SHARD = r"/(s[0-9]+)/[^/]*$"
 _URL_PREFIX = r"^(.*/)[^/]*$"
 
 SAO_PAULO = "America/Sao_Paulo"
 
 
+def url_period(url: Column | str, written: str) -> Column:
+    """First day of the period that a file url names as ``written`` (``yyyyMM`` or ``yyyy``)."""
+    digits = rf"_([0-9]{{{len(written)}}})\.zip$"
+    return F.to_date(F.regexp_extract(F.col(url) if isinstance(url, str) else url, digits, 1), written)
+
+
 def url_month(url: Column | str) -> Column:
     """First day of the YYYYMM month named by a monthly file url."""
-    return F.to_date(F.regexp_extract(F.col(url) if isinstance(url, str) else url, _URL_MONTH, 1), "yyyyMM")
+    return url_period(url, "yyyyMM")
 
 
 def url_shard(url: Column | str) -> Column:
@@ -33,9 +38,9 @@ def monthly_url(prefix: Column, month: Column) -> Column:
     return F.concat(prefix, F.lit("inf_diario_fi_"), F.date_format(month, "yyyyMM"), F.lit(".zip"))
 
 
-def expected_member(month: Column) -> Column:
-    """The single member name a month's zip must hold."""
-    return F.concat(F.lit("inf_diario_fi_"), F.date_format(month, "yyyyMM"), F.lit(".csv"))
+def expected_member(period: Column, written: str = "yyyyMM") -> Column:
+    """The single member name that the zip of a month (or year, as ``yyyy``) must hold."""
+    return F.concat(F.lit("inf_diario_fi_"), F.date_format(period, written), F.lit(".csv"))
 
 
 def month_start(day: Column) -> Column:

@@ -66,23 +66,41 @@ def first_fault(contract: FileContract = FUND_DAILY) -> F.Column:
     return F.coalesce(*found)
 
 
-def judged_downloads(report_files: DataFrame, report_lines: DataFrame,
+def content_checks(report_files: DataFrame, report_lines: DataFrame,
+                   contract: FileContract = FUND_DAILY) -> DataFrame:
+    """All that lines alone decide about a content: one row per content with a header.
+
+    It holds the figures of :func:`content_stats` and the rows in repeated keys.
+    """
+    checked = checked_lines(report_files, report_lines, contract)
+    counts = F.coalesce("lines", F.lit(0)), F.coalesce("duplicate_key_rows", F.lit(0))
+    return (
+        contents(report_files, contract).select("sha256")
+        .join(content_stats(checked, contract), "sha256", "left")
+        .join(raw_duplicate_rows(checked.where("shape_ok")), "sha256", "left")
+        .withColumns(dict(zip(("lines", "duplicate_key_rows"), counts)))
+    )
+
+
+def judged_downloads(report_files: DataFrame, checked_contents: DataFrame,
                      contract: FileContract = FUND_DAILY) -> DataFrame:
     """One row per download with ``valid`` and, when invalid, the first rule it breaks.
 
+    ``checked_contents`` has the columns of :func:`content_checks`, so no line is read here.
     Rules run in the order a loader meets them: complete read, zip members, header,
     encoding, non-empty, field count, empty values, formats and exact conversion,
-    and finally the month of every date.
+    and finally the month (or year) of every date.
     """
-    d = downloads(report_files)
+    d = downloads(report_files, contract)
     c = contents(report_files, contract).select("sha256", "layout_version", "header_fields")
-    stats = content_stats(checked_lines(report_files, report_lines, contract), contract)
-    j = d.join(c, "sha256", "left").join(stats, "sha256", "left")
+    j = d.join(c, "sha256", "left").join(checked_contents, "sha256", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0))
     month = F.col("reference_month")
+    outside = [F.trunc(c, contract.period) != month for c in ("min_month", "max_month")]
+    members = member_error(F.col("members"), month, contract)
     failure = (
         F.when(F.col("short_read"), F.lit("short read: bytes received differ from the announced size"))
-        .when(member_error(F.col("members"), month).isNotNull(), member_error(F.col("members"), month))
+        .when(members.isNotNull(), members)
         .when(F.col("layout_version").isNull(), F.lit("unknown header"))
         .when(F.col("non_ascii_lines") > 0, F.lit("not plain ASCII/UTF-8 text"))
         .when(lines == 0, F.lit("no rows"))
@@ -90,7 +108,7 @@ def judged_downloads(report_files: DataFrame, report_lines: DataFrame,
         .when(F.col("empty_lines") > 0, F.lit("empty values in a required column"))
         .when(F.col("format_lines") > 0, F.lit("value with a bad format"))
         .when(F.col("cast_lines") > 0, F.lit("value that does not convert exactly"))
-        .when((F.col("min_month") != month) | (F.col("max_month") != month), F.lit("date outside the month"))
+        .when(outside[0] | outside[1], F.lit(f"date outside the {contract.period}"))
     )
     return j.withColumn("failure", failure).withColumn("valid", F.col("failure").isNull())
 

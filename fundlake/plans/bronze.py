@@ -4,7 +4,8 @@
 bronze rows, manifest) from the download log and the line table. ``run_bronze_ingest``
 writes them: landing first, then change records, bronze month/shard partitions, the
 manifest and the report of failed downloads, each step idempotent so a rerun or a
-restart converges.
+restart converges. The lines of a content are read once to judge it; the result is stored.
+A file may cover a month or a year; its rows go to the months of their own dates.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from fundlake.contracts import (
     BRONZE_SCHEMA,
     BRONZE_TABLE,
     CHANGES_TABLE,
+    CHECKED_TABLE,
     FAILURES_TABLE,
     FUND_DAILY,
     FUND_DAILY_TYPES,
@@ -27,6 +29,7 @@ from fundlake.contracts import (
     MANIFEST_TABLE,
     FileContract,
 )
+from fundlake.functions.months import month_start
 from fundlake.operators import checks, replay as rp, tables
 from fundlake.operators.parse import align, split_lines, typed
 from fundlake.sources.downloads import contents
@@ -41,9 +44,13 @@ class BronzeInputs:
     contract: FileContract = FUND_DAILY
     force: bool = False
 
+    @cached_property
+    def checked_contents(self) -> DataFrame:
+        return checks.content_checks(self.report_files, self.report_lines, self.contract)
+
     @cached_property
     def judged(self) -> DataFrame:
-        return checks.judged_downloads(self.report_files, self.report_lines, self.contract)
+        return checks.judged_downloads(self.report_files, self.checked_contents, self.contract)
 
     @cached_property
     def replayed(self) -> DataFrame:
@@ -54,19 +61,22 @@ class BronzeInputs:
         split = split_lines(self.report_lines, contents(self.report_files, self.contract), self.contract)
         return typed(align(split, self.contract), self.contract, FUND_DAILY_TYPES)
 
-    @cached_property
-    def aligned(self) -> DataFrame:
-        split = split_lines(self.report_lines, contents(self.report_files, self.contract), self.contract)
-        return align(split, self.contract)
-
     def rows_of(self, versions: DataFrame) -> DataFrame:
-        """Bronze rows of the given (url, reference_month, sha256, shard) versions."""
-        v = versions.select("sha256", "reference_month", "shard", F.col("layout_version").alias("v_layout"))
+        """Bronze rows of the given (url, sha256, shard) versions, each in the month of its date."""
+        v = versions.select("sha256", "shard", F.col("layout_version").alias("v_layout"))
         t = self.typed_lines.drop("layout_version", "cast_failed", "line_no")
         rows = t.join(v, "sha256").withColumn("layout_version", F.col("v_layout").cast("tinyint"))
         rows = rows.withColumn("source_sha256", F.col("sha256"))
+        rows = rows.withColumn("reference_month", month_start(F.col(self.contract.date_column.lower())))
         return tables.conform_to(rows, BRONZE_TABLE.schema)
 
+    def months_of(self, versions: DataFrame) -> DataFrame:
+        """The (reference_month, shard) partitions that the files of ``versions`` cover."""
+        months = {"month": 1, "year": 12}[self.contract.period]
+        last = F.add_months("reference_month", months - 1)
+        month = F.explode(F.sequence("reference_month", last, F.expr("interval 1 month")))
+        return versions.select("shard", month.alias("reference_month"))
+
     @cached_property
     def latest_valid(self) -> DataFrame:
         return rp.latest_valid(self.replayed)
@@ -78,19 +88,9 @@ class BronzeInputs:
 
     @cached_property
     def content_info(self) -> DataFrame:
-        dup = checks.raw_duplicate_rows(self.aligned)
-        stats = checks.content_stats(checks.checked_lines(self.report_files, self.report_lines, self.contract))
         c = contents(self.report_files, self.contract).select("sha256", "layout_version")
-        return (
-            c.join(stats.select("sha256", F.col("lines").alias("row_count")), "sha256", "left")
-            .join(dup, "sha256", "left")
-            .select(
-                "sha256",
-                F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                F.coalesce("duplicate_key_rows", F.lit(0)).cast("bigint").alias("duplicate_key_rows"),
-                "layout_version",
-            )
-        )
+        return c.join(self.checked_contents, "sha256").select(
+            "sha256", F.col("lines").alias("row_count"), "duplicate_key_rows", "layout_version")
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -142,17 +142,41 @@ def land(inputs: BronzeInputs, lake: str, scope) -> DataFrame:
     return new
 
 
+def stored_checks(inputs: BronzeInputs, lake: str) -> DataFrame:
+    """The lake's checked contents, after checking those that it does not know yet.
+
+    Only lines of new contents are read.
+    """
+    spark = inputs.report_files.sparkSession
+    known = tables.read_table(spark, lake, CHECKED_TABLE).select("sha256")
+    files = inputs.report_files.where(F.col("header").isNotNull())
+    new = tables.materialize(files.select("sha256").distinct().join(known, "sha256", "left_anti"), lake, "new-contents")
+    if not new.isEmpty():
+        own = [df.join(new, "sha256", "left_semi") for df in (files, inputs.report_lines)]
+        tables.append_new(spark, lake, CHECKED_TABLE, checks.content_checks(*own, inputs.contract), ["sha256"])
+    return tables.read_table(spark, lake, CHECKED_TABLE)
+
+
+def write_versions(inputs: BronzeInputs, lake: str, versions: DataFrame, run_id: str) -> None:
+    """Replace the partitions that the files of ``versions`` cover, after announcing their months."""
+    if not versions.isEmpty():
+        partitions = inputs.months_of(versions)
+        tables.record_changes(inputs.report_files.sparkSession, lake, CHANGES_TABLE, "bronze", run_id, partitions)
+        tables.overwrite_partitions(inputs.rows_of(versions), lake, BRONZE_TABLE, partitions)
+
+
 def write_bronze(inputs: BronzeInputs, lake: str, target: DataFrame, run_id: str) -> DataFrame:
-    """Rewrite the (month, shard) partitions that do not hold exactly their ``target``.
+    """Rewrite the partitions of the files that bronze does not hold exactly as in ``target``.
 
-    ``target`` is one row per url with the version bronze must hold. A partition is left
-    alone only if all its rows are of that version and as many as the manifest counts; a
+    ``target`` is one row per url with the version bronze must hold. A file is left
+    alone only if all rows of its period and shard are of that version and as many as the manifest counts; a
     version that a stopped run did not bring into the manifest is written again. Returns
     the versions written; their months are announced in the change table first.
     """
     spark = inputs.report_files.sparkSession
     unit = ["reference_month", "shard"]
-    held = tables.read_table(spark, lake, BRONZE_TABLE).groupBy(*unit).agg(
+    start = F.trunc("reference_month", inputs.contract.period).alias("reference_month")
+    held = tables.read_table(spark, lake, BRONZE_TABLE).groupBy(start, "shard").agg(
         F.min("source_sha256").alias("held_first"),
         F.max("source_sha256").alias("held_last"),
         F.count(F.lit(1)).alias("held_rows"),
@@ -170,9 +194,7 @@ def write_bronze(inputs: BronzeInputs, lake: str, target: DataFrame, run_id: str
         .select(*target.columns)
     )
     changed = tables.materialize(changed, lake, "bronze-changed")
-    if not changed.isEmpty():
-        tables.record_changes(spark, lake, CHANGES_TABLE, "bronze", run_id, changed)
-        tables.overwrite_partitions(inputs.rows_of(changed), lake, BRONZE_TABLE, changed)
+    write_versions(inputs, lake, changed, run_id)
     return changed
 
 
@@ -194,6 +216,7 @@ def run_bronze_ingest(inputs: BronzeInputs, lake: str, months: list[str] | None
     spark = inputs.report_files.sparkSession
     run_id = run_id or run_name(inputs.report_files)
     scope = (lambda df: df.where(F.col("reference_month").isin(months))) if months else (lambda df: df)
+    inputs.checked_contents = stored_checks(inputs, lake)
     inputs.replayed = tables.materialize(inputs.replayed, lake, "bronze-replay")
     land(inputs, lake, scope)
     written = write_bronze(inputs, lake, scope(inputs.latest_valid), run_id)

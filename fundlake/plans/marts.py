@@ -152,10 +152,10 @@ def month_end_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_months(kept: DataFrame) -> DataFrame:
-    """Per series and month: its last report's date and net assets, and all its net flow."""
-    last = F.max_by(F.struct("report_date", "net_assets"), F.col("report_date"))
+    """Per series and month: its last report's date, net assets and shareholders, and all its net flow."""
+    last = F.max_by(F.struct("report_date", "net_assets", "shareholders"), F.col("report_date"))
     months = kept.groupBy(*SERIES, "reference_month").agg(last.alias("_r"), F.sum("net_flow").cast("decimal(38,2)").alias("net_flow"))
-    return months.select(*SERIES, "reference_month", "_r.report_date", "_r.net_assets", "net_flow")
+    return months.select(*SERIES, "reference_month", "_r.report_date", "_r.net_assets", "_r.shareholders", "net_flow")
 
 
 def industry_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -245,51 +245,58 @@ def manager_top_ranking(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
 
 def split_growth(ends: DataFrame) -> DataFrame:
-    """Monthly change of net assets by classification: new money, market result, launches and closures.
-
-    ``ends`` has the columns of :func:`month_end_attributes`. Funds of funds are left out,
-    as if they did not report.
-    ``closing`` is ``opening + net_flow + market_result + launched - closed``: a series
-    without a report in the previous calendar month brings its month-end assets as
-    ``launched``, and one without a report in this month takes its last ones away as
-    ``closed``, under its last classification. Months whose previous month is missing for
-    all series are left out, as nothing tells their launches from the edge of the data.
+    """Monthly change of net assets by classification, split into new money and market result.
+
+    ``ends`` has the columns of :func:`month_end_attributes`. A series counts if it also
+    reported in the previous calendar month and is no fund of funds now;
+    :func:`series_events` tells what the others bring and take away.
     """
-    money = ends.where(~is_fof())
-    now = money.select(*SERIES, "reference_month", "classificacao", "net_flow", F.col("net_assets").alias("closing"), F.lit(True).alias("_now"))
-    before = money.select(*[F.col(k).alias(f"_p_{k}") for k in SERIES], F.add_months("reference_month", 1).alias("_p_month"),
-                          F.col("classificacao").alias("_p_class"), F.col("net_assets").alias("opening"), F.lit(True).alias("_before"))
-    on = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in SERIES] + [F.col("reference_month") == F.col("_p_month")]
-    launched, closed = F.col("_before").isNull(), F.col("_now").isNull()
-    both = ~launched & ~closed
-    every = now.join(before, on, "full").select(
-        F.coalesce("reference_month", "_p_month").alias("reference_month"),
-        F.when(closed, F.col("_p_class")).otherwise(F.col("classificacao")).alias("classificacao"),
-        "opening", "closing", F.when(both, F.col("net_flow")).alias("net_flow"),
-        F.when(launched, F.col("closing")).alias("launched"), F.when(closed, F.col("opening")).alias("closed"),
-        *[c.cast("int").alias(name) for c, name in ((both, "series"), (launched, "launched_series"), (closed, "closed_series"))],
-    )
-    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("decimal(38,2)").alias(name)
-    per = every.groupBy("reference_month", "classificacao").agg(
-        *[F.sum(c).alias(c) for c in ("series", "launched_series", "closed_series")],
-        *[total(c) for c in ("opening", "net_flow", "closing", "launched", "closed")],
-    )
-    months = ends.select("reference_month").distinct()
-    per = per.join(months.intersect(months.select(F.add_months("reference_month", 1))), "reference_month", "left_semi")
-    stayed = F.col("opening") - F.col("closed")
-    result = (F.col("closing") - F.col("launched") - stayed - F.col("net_flow")).cast("decimal(38,2)")
+    both = previous_month(ends, SERIES, "net_assets", alias="opening").where(~is_fof() & F.col("opening").isNotNull())
+    total = lambda name: F.sum(name).cast("decimal(38,2)")
+    per = both.groupBy("reference_month", "classificacao").agg(
+        F.count(F.lit(1)).alias("series"), total("opening").alias("opening"), total("net_flow").alias("net_flow"),
+        total("net_assets").alias("closing"))
+    result = (F.col("closing") - F.col("opening") - F.col("net_flow")).cast("decimal(38,2)")
+    rate = F.try_divide(F.col("market_result").cast("double"), F.col("opening").cast("double"))
     return per.withColumn("market_result", result).select(
-        "reference_month", "classificacao", "series", "opening", "net_flow", "market_result", "closing",
-        F.try_divide(F.col("market_result").cast("double"), stayed.cast("double")).alias("market_rate"),
-        "launched_series", "launched", "closed_series", "closed",
-    )
+        "reference_month", "classificacao", "series", "opening", "net_flow", "market_result", "closing", rate.alias("market_rate"))
+
+
+def _staged_ends(spark: SparkSession, root: str) -> DataFrame:
+    return tables.materialize(month_end_attributes(spark, root), new_lake(spark, "stage"), "month-ends")
 
 
 def asset_growth(spark: SparkSession, root: str) -> DataFrame:
-    """Why the industry grows: new money, market result, launches and closures, by classification."""
+    """Why the industry grows: new money or market result, by classification."""
     # The months are read twice, as this month's and as the previous one's.
-    ends = tables.materialize(month_end_attributes(spark, root), new_lake(spark, "stage"), "month-ends")
-    return split_growth(ends)
+    return split_growth(_staged_ends(spark, root))
+
+
+def series_events(ends: DataFrame) -> DataFrame:
+    """Money of the series that start or stop reporting, by month, event and classification.
+
+    A series is ``launched`` in its first month and ``resumed`` after a month without a
+    report. In the month after its last report it is ``closed``, or ``paused`` if it reports
+    again later. The first month of the data has no events, as nothing is known before it.
+    """
+    by_month = Window.partitionBy(*SERIES).orderBy("reference_month")
+    month, last = F.col("reference_month"), ends.agg(F.min("reference_month"), F.max("reference_month")).first()
+    before, after = F.lag(month).over(by_month), F.lead(month).over(by_month)
+    event = lambda name, when: F.struct(F.lit(name).alias("event"), when.alias("month"))
+    following = F.add_months(month, 1)
+    starts = F.when(before.isNull(), event("launched", month)).when(before < F.add_months(month, -1), event("resumed", month))
+    stops = F.when(after.isNull(), event("closed", following)).when(after > following, event("paused", following))
+    found = ends.withColumn("events", F.array_compact(F.array(starts, stops))).where(~is_fof())
+    found = found.select("classificacao", "net_assets", "shareholders", F.inline("events"))
+    return found.where((F.col("month") > F.lit(last[0])) & (F.col("month") <= F.lit(last[1]))).groupBy(
+        F.col("month").alias("reference_month"), "event", "classificacao").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("net_assets").cast("decimal(38,2)").alias("net_assets"),
+        F.sum("shareholders").alias("shareholders"))
+
+
+def launches_and_closures(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the industry's growth comes from new funds and how much is lost with closed ones."""
+    return series_events(_staged_ends(spark, root))
 
 
 def by_subclass_flags(ends: DataFrame, subclasses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.contracts import BRONZE_SCHEMA, SILVER_SCHEMA
+from fundlake.contracts import BRONZE_SCHEMA, FUND_YEARLY, SILVER_SCHEMA
 from fundlake.operators import tables
 from fundlake.operators.conform import conform
 from fundlake.plans.bronze import BronzeInputs
@@ -45,7 +45,12 @@ class FundData:
     @cached_property
     def bronze(self) -> DataFrame:
         """Bronze rows with the ``shard`` column, as the bronze load writes them."""
-        return self.bronze_inputs.bronze
+        return bronze_rows(self.bronze_inputs)
+
+    @cached_property
+    def history_inputs(self) -> BronzeInputs:
+        """The yearly files of 2000 to 2020."""
+        return BronzeInputs(self.raw.history_files(), self.raw.history_lines(), FUND_YEARLY, self.force)
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -59,26 +64,22 @@ class FundData:
         Its checks, windows and counts each refer to the bronze rows. Staging them keeps
         the raw lines from being split and converted again for every reference.
         """
-        return SilverInputs(tables.materialize(self.bronze, new_lake(self.spark, "stage"), "bronze"))
+        return staged_silver(self.bronze)
 
     @cached_property
-    def panel(self) -> DataFrame:
-        """Silver's kept rows, in the 13 declared columns, as a lazy plan.
+    def full_silver(self) -> SilverInputs:
+        """The silver resolution over the monthly and the yearly files together."""
+        return staged_silver(self.bronze.unionByName(bronze_rows(self.history_inputs)))
 
-        For jobs that read the panel once: the derivation runs inside their own plan.
-        """
+    @cached_property
+    def panel(self) -> DataFrame:
+        """Silver's kept rows, in the 13 declared columns."""
         return self.silver.kept.select(*SILVER_SCHEMA.fieldNames())
 
     @cached_property
     def kept(self) -> DataFrame:
-        """The kept rows of :attr:`panel`, written once and read back.
-
-        Marts read the panel several times (month ends, previous months, point in
-        time); staging it as a table in the shared checkpoint folder runs the
-        raw-to-silver derivation once instead of once per reference, and later reads
-        prune columns at the Parquet scan.
-        """
-        return tables.materialize(self.panel, new_lake(self.spark, "stage"), "kept")
+        """The panel. Its resolved rows are stored, so marts may read it several times."""
+        return self.panel
 
     def url_of_unit(self) -> DataFrame:
         """(reference_month, shard) -> url of every downloaded monthly file."""
@@ -87,6 +88,17 @@ class FundData:
         return downloads(self.report_files).select("reference_month", "shard", "url").distinct()
 
 
+def bronze_rows(inputs: BronzeInputs) -> DataFrame:
+    """Rows of the latest valid versions, which are listed first, so that no line is shuffled to them."""
+    versions = tables.materialize(inputs.latest_valid, new_lake(inputs.report_files.sparkSession, "stage"), "versions")
+    return inputs.rows_of(versions)
+
+
+def staged_silver(bronze: DataFrame) -> SilverInputs:
+    lake = new_lake(bronze.sparkSession, "stage")
+    return SilverInputs(tables.materialize(bronze, lake, "bronze"), lake)
+
+
 def bronze_13(df: DataFrame) -> DataFrame:
     return df.select(*BRONZE_SCHEMA.fieldNames())
 

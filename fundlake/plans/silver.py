@@ -29,9 +29,10 @@ from fundlake.contracts import (
     DedupPolicy,
 )
 from fundlake.operators import dedup, tables
-from fundlake.operators.conform import conform, id_length_check
+from fundlake.operators.conform import conform
 
 UNIT = ("reference_month", "shard")
+CNPJ_DIGITS = 14
 
 BAD_CNPJ = "bad_cnpj"
 CONFLICT = "conflict"
@@ -41,10 +42,17 @@ UNRECONCILED = "unreconciled"
 
 @dataclass
 class SilverInputs:
-    """Lazy frames of a silver build over bronze rows (13 columns plus ``shard``)."""
+    """Frames of a silver build over bronze rows (13 columns plus ``shard``).
+
+    ``unit`` names the columns that tell files apart. The resolved rows and the lists of
+    failed files are read several times, so they are written to ``lake`` once. The lists
+    then have a known size, and Spark broadcasts them only while they are small.
+    """
 
     bronze: DataFrame
+    lake: str
     policy: DedupPolicy = FUND_DEDUP
+    unit: tuple[str, ...] = UNIT
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -52,17 +60,17 @@ class SilverInputs:
 
     @cached_property
     def bad_cnpj_units(self) -> DataFrame:
-        bad = id_length_check(self.bronze).select("source_sha256").distinct()
-        return self.bronze.select(*UNIT, "source_sha256").distinct().join(bad, "source_sha256", "left_semi")
+        bad = self.conformed.where(F.length("fund_class_cnpj") != CNPJ_DIGITS).select(*self.unit).distinct()
+        return tables.materialize(bad, self.lake, "bad-cnpj")
 
     @cached_property
     def checked(self) -> DataFrame:
         """Conformed rows of files whose CNPJs are all 14 digits."""
-        return self.conformed.join(self.bad_cnpj_units.select(*UNIT), list(UNIT), "left_anti")
+        return self.conformed.join(self.bad_cnpj_units, list(self.unit), "left_anti")
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return dedup.labelled(self.checked, self.policy)
+        return tables.materialize(dedup.labelled(self.checked, self.policy), self.lake, "labelled")
 
     @cached_property
     def conflicts(self) -> DataFrame:
@@ -70,17 +78,18 @@ class SilverInputs:
 
     @cached_property
     def conflict_units(self) -> DataFrame:
-        return self.labelled.where(F.col("outcome") == dedup.CONFLICT).select(*UNIT).distinct()
+        failed = self.labelled.where(F.col("outcome") == dedup.CONFLICT).select(*self.unit).distinct()
+        return tables.materialize(failed, self.lake, "conflict-files")
 
     @cached_property
     def failed_units(self) -> DataFrame:
         """Every failed file with its status: a bad CNPJ first, else a conflict."""
-        bad = self.bad_cnpj_units.select(*UNIT).distinct().withColumn("status", F.lit(BAD_CNPJ))
-        con = self.conflict_units.join(bad, list(UNIT), "left_anti").withColumn("status", F.lit(CONFLICT))
+        bad = self.bad_cnpj_units.withColumn("status", F.lit(BAD_CNPJ))
+        con = self.conflict_units.join(bad, list(self.unit), "left_anti").withColumn("status", F.lit(CONFLICT))
         return bad.unionByName(con)
 
     def _passing(self, df: DataFrame) -> DataFrame:
-        return df.join(self.conflict_units, list(UNIT), "left_anti")
+        return df.join(self.conflict_units, list(self.unit), "left_anti")
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -159,9 +168,7 @@ def run_silver_build(bronze: DataFrame, lake: str, run_id: str,
     before silver. A rerun under the same ``run_id`` leaves the same tables.
     """
     spark = bronze.sparkSession
-    staged = tables.materialize(dedup.labelled(SilverInputs(bronze, policy).checked, policy), lake, "silver-labelled")
-    s = SilverInputs(bronze, policy)
-    s.labelled = staged
+    s = SilverInputs(bronze, lake, policy)
     status = F.when(F.col("passed") == F.lit(False), F.lit(UNRECONCILED)).otherwise(F.col("status"))
     report = tables.materialize(s.reconcile().withColumn("status", status), lake, "silver-report")
     units = report.select(*UNIT)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.contracts import FUND_DAILY, FileContract
-from fundlake.functions.months import expected_member, url_month, url_prefix, url_shard
+from fundlake.functions.months import expected_member, url_period, url_prefix, url_shard
 
 # Download order inside a url: by fetch instant, then fetch id.
 ORDER = ("fetched_at", "fetch_id")
@@ -21,11 +21,14 @@ def order_key() -> F.Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def downloads(report_files: DataFrame) -> DataFrame:
-    """One row per fetch_id (a download logged twice counts once), with its month and shard."""
+def downloads(report_files: DataFrame, contract: FileContract = FUND_DAILY) -> DataFrame:
+    """One row per fetch_id (a download logged twice counts once), with its month and shard.
+
+    The month of a yearly file is January.
+    """
     return (
         report_files.dropDuplicates(["fetch_id"])
-        .withColumn("reference_month", url_month("url"))
+        .withColumn("reference_month", url_period("url", contract.period_format))
         .withColumn("shard", url_shard("url"))
         .withColumn("short_read", F.col("bytes_received") != F.col("size_bytes"))
     )
@@ -51,9 +54,9 @@ def contents(report_files: DataFrame, contract: FileContract = FUND_DAILY) -> Da
     )
 
 
-def member_error(members: F.Column, month: F.Column) -> F.Column:
-    """Why a zip's member list is unacceptable, or null when it holds exactly the month's file."""
-    expected = expected_member(month)
+def member_error(members: F.Column, month: F.Column, contract: FileContract = FUND_DAILY) -> F.Column:
+    """Why a zip's member list is unacceptable, or null when it holds exactly the period's file."""
+    expected = expected_member(month, contract.period_format)
     return (
         F.when(members.isNull(), F.lit("not a zip"))
         .when(

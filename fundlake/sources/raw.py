@@ -25,6 +25,12 @@ class RawTables:
     def report_lines(self) -> DataFrame:
         return self.table("report_lines").select("sha256", "line_no", "line")
 
+    def history_files(self) -> DataFrame:
+        return self.table("history_files")
+
+    def history_lines(self) -> DataFrame:
+        return self.table("history_lines").select("sha256", "line_no", "line")
+
     def registry_funds(self) -> DataFrame:
         return self.table("registry_funds")
 

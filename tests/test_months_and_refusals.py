@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from fundlake.operators import tables
 from fundlake.plans import marts, refusals, registry
 from fundlake.session import new_lake
@@ -21,18 +23,30 @@ def _ends(spark, rows):
 def test_growth_counts_series_that_reported_in_both_months(spark):
     ends = _ends(spark, [("1", None, 1, 100, 0, "A", None), ("1", None, 2, 130, 10, "B", None), ("1", None, 4, 9, 0, "B", None),
                          ("1", "S", 1, 0, 0, "A", "N"), ("1", "S", 2, 5, 5, None, "N"),
-                         ("2", None, 1, 7, 0, "A", "S"), ("2", None, 2, 8, 0, "A", "S")])
-    got = {r.classificacao: tuple(r)[2:] for r in marts.split_growth(ends).collect()}
-    assert got == {"B": (1, 100, 10, 20, 130, 0.2, 0, 0, 0, 0), None: (1, 0, 5, 0, 5, None, 0, 0, 0, 0)}
+                         ("2", None, 1, 7, 0, "A", "S"), ("2", None, 2, 8, 0, "A", "S"),
+                         ("3", None, 1, 50, 0, "B", "S"), ("3", None, 2, 60, 10, "B", "N"), ("4", None, 2, 70, 0, "B", "N")])
+    got = {(r.reference_month.month, r.classificacao): tuple(r)[2:] for r in marts.split_growth(ends).collect()}
+    # The third series was a fund of funds only in the month before, and the fourth is new.
+    assert got == {(2, "B"): (2, 150, 20, 20, 190, 20 / 150), (2, None): (1, 0, 5, 0, 5, None)}
 
 
-def test_growth_adds_up_with_launched_and_closed_series(spark):
-    ends = _ends(spark, [("1", None, 1, 100, 0, "A", None), ("1", None, 2, 130, 10, "A", None), ("1", None, 3, 130, 0, "A", None),
-                         ("2", None, 1, 40, 0, "A", None), ("3", "S", 2, 70, 65, "A", None), ("3", "S", 3, 80, 5, "B", None),
-                         ("4", None, 2, 9, 9, "A", "S")])
-    got = {(r.reference_month.month, r.classificacao): tuple(r)[2:] for r in marts.split_growth(ends).collect()}
-    assert got == {(2, "A"): (1, 140, 10, 20, 200, 0.2, 1, 70, 1, 40), (3, "A"): (1, 130, 0, 0, 130, 0.0, 0, 0, 0, 0),
-                   (3, "B"): (1, 70, 5, 5, 80, 5 / 70, 0, 0, 0, 0)}
+def test_series_start_pause_resume_and_close(spark):
+    ends = _ends(spark, [("1", None, 1, 1, 0, "A", None), ("1", None, 4, 2, 0, "B", None), ("1", None, 5, 2, 0, "B", None),
+                         ("1", "S", 2, 4, 0, "A", "N"), ("1", "S", 3, 8, 0, None, "N"), ("2", None, 2, 16, 0, "A", "N"),
+                         ("3", None, 2, 32, 0, "A", "S")]).withColumn("shareholders", F.lit(3))
+    got = {(r.reference_month.month, r.event, r.classificacao): tuple(r)[3:] for r in marts.series_events(ends).collect()}
+    assert got == {(2, "paused", "A"): (1, 1, 3), (2, "launched", "A"): (2, 20, 6), (3, "closed", "A"): (1, 16, 3),
+                   (4, "closed", None): (1, 8, 3), (4, "resumed", "B"): (1, 2, 3)}
+
+
+def test_growth_and_new_series_make_up_the_industry(spark, tables_dir):
+    ends = tables.materialize(marts.month_end_attributes(spark, tables_dir), new_lake(spark, "ends"), "ends")
+    grown = marts.split_growth(ends).select("reference_month", F.col("closing").alias("money"))
+    new = marts.series_events(ends).where("event in ('launched', 'resumed')").select("reference_month", F.col("net_assets").alias("money"))
+    sums = lambda df: {r[0]: r[1] for r in df.groupBy("reference_month").agg(F.sum("money")).collect()}
+    whole = sums(ends.where("classe_cotas is distinct from 'S'").select("reference_month", F.col("net_assets").alias("money")))
+    whole.pop(min(whole))
+    assert sums(grown.unionByName(new)) == whole
 
 
 def test_flags_are_those_valid_at_the_month_end(spark):
