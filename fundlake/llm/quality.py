@@ -68,11 +68,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Evenly spread excerpts of the texts, as many as a dictionary holds."""
-    room = max(1, DICTIONARY_BYTES // max(1, len(texts)))
-    take = max(256, min(EXCERPT_BYTES, room))
+    """The middle of every text, each as long as lets all of them into a dictionary."""
+    take = max(1, min(EXCERPT_BYTES, DICTIONARY_BYTES // max(1, len(texts)) - 1))
     parts = [t[(len(t) - take) // 2 if len(t) > take else 0:][:take] for t in texts]
-    return b"\n".join(parts[: DICTIONARY_BYTES // take])[:DICTIONARY_BYTES] or b"\n" * 8
+    return b"\n".join(parts) or b"\n" * 8
 
 
 def compressed_sizes(good: bytes, bad: bytes):
@@ -105,18 +104,25 @@ def _inputs(raw, good, bad):
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 50) -> np.ndarray:
-    """Ridge-penalised logistic regression by Newton steps, both classes weighted alike."""
+    """Ridge-penalised logistic regression by Newton steps, both classes weighted alike.
+
+    A step is halved until it lowers the loss, as whole steps diverge where the classes
+    are almost separable.
+    """
     x = np.column_stack([np.ones(len(x)), x])
     share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
+    loss = lambda w: (share * (np.logaddexp(0, x @ w) - y * (x @ w))).sum() + penalty / 2 * w @ w
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         gradient = x.T @ (share * (p - y)) + penalty * w
         curve = (x * (share * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
         step = np.linalg.solve(curve, gradient)
-        w -= step
+        while np.abs(step).max() >= 1e-6 and loss(w - step) > loss(w):
+            step /= 2
         if np.abs(step).max() < 1e-6:
             break
+        w -= step
     return w
 
 
