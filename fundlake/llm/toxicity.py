@@ -38,7 +38,10 @@ FUZZY_LENGTH = 5
 CONTEXT_WORDS = 8
 PARTIAL_COUNTS = 400_000
 TOXIC_SCORE = 0.5
-_WORD = re.compile(r"\w+")
+# Marks outside ASCII that end a word as ASCII ones do: quotes, dashes, ellipses, apostrophes.
+_MARKS = "\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f"
+_MARK = re.compile(f"[{_MARKS}]")
+_WORD = re.compile(rf"[^\x00-\x2F\x3A-\x60\x7B-\x7F{_MARKS}]+")
 _QUOTES = "\"“”„«»"
 
 EVIDENCE = T.StructType([T.StructField(n, T.IntegerType()) for n in ("own", "stems", "misspelt", "quoted", "clusters")])
@@ -53,6 +56,11 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of a text in lower case, the same ones that ``_WORD`` finds."""
+    return words_of(_MARK.sub(" ", text.lower())) if text else []
+
+
 class _State:
     __slots__ = ("kind", "items", "next")
 
@@ -162,7 +170,7 @@ def evidence(words: tuple[str, ...], stems: tuple[str, ...]):
             rows = []
             for text in texts:
                 kinds = {}
-                for word in set(words_of(text and text.lower())):
+                for word in set(plain_words(text)):
                     if word not in seen:
                         if len(seen) > PARTIAL_COUNTS:
                             seen.clear()
@@ -190,7 +198,7 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"], strict=True):
-            words = words_of(text and text.lower())
+            words = plain_words(text)
             before = dict(zip(words, [b"", *words], strict=False))
             terms = set()
             for raw, earlier in before.items():
@@ -213,7 +221,8 @@ def learn_lexicon(sample: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
     in nats, exceeds what the best of all terms would reach by luck. Documents in which
     the term follows the same word count as one, so copies of a toxic document do not make
     its other words suspicious. A stem stays only if it marks clearly more documents than
-    any single word that starts with it.
+    any single word that starts with it. Its words stay in the lexicon, so that misspelt
+    ones are found too.
     """
     size, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == size:
@@ -240,8 +249,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
             continue
         if not any(stems[s] >= 0.95 * stems[stem] for s in longer):
             kept.append(stem)
-    alone = [w for w in words if not any(w.startswith(s) for s in kept)]
-    return tuple(sorted(alone)), tuple(kept)
+    return tuple(sorted(words)), tuple(kept)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
