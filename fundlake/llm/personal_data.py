@@ -155,7 +155,7 @@ def _finder(terms, first: bool):
                 if wanted and not wanted.isdisjoint(words_of(text)):
                     taken = [(start, end) for start, _, end in base]
                     hits = [m.span() for m in _WORD.finditer(text) if words_of(m[0])[0] in wanted]
-                    spans = (base if first else []) + _outside(hits, taken)
+                    spans = sorted((base if first else []) + _outside(hits, taken))
                 elif not first:
                     spans = []
                 out.append([{"kind": k, "start": s, "end": e} for s, k, e in spans])
