@@ -272,9 +272,12 @@ def keep_one_of_each_class(spark: SparkSession, documents: DataFrame, folder: st
     """One document of each class of similar documents, and all others.
 
     The one with the smallest doc_id stays. Classes are settled on ids alone, and whole
-    rows move once. Rows with the same doc_id and text are copies, so one of them stays.
+    rows move once. Of rows that are equal in every column, one stays. Rows without a text all stay.
     """
-    row = F.unhex(F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), "text").cast("binary")))
+    # Each value with its length before it, so that different rows never look alike.
+    values = [F.col(f"`{c}`").cast("string") for c in documents.columns]
+    marked = [F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    row = F.unhex(F.md5(F.concat(*marked).cast("binary")))
     named = documents.where(F.col("text").isNotNull()).withColumn("__row", row)
     found = Staging(spark, "classes").keep(with_classes(named.select("doc_id", "text", "__row")).drop("text"))
     order = Window.partitionBy("class").orderBy(F.col("doc_id").asc_nulls_last(), "__row")
