@@ -41,6 +41,13 @@ def test_one_document_of_each_class_stays(spark, prose):
     assert sorted(r.doc_id for r in kept) == [2, 8, 9, 9, 10]
 
 
+def test_different_rows_are_never_taken_for_copies(spark):
+    rows = [(1, "abc def", "en", None), (None, "1\nabc def", "en", None), (2, "same text", "en", "x"), (2, "same text", "de", "x"), (3, "", None, "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, class string")
+    kept = similar_documents.keep_one_of_each_class(spark, documents, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "1\nabc def"), (1, "abc def"), (2, "same text"), (3, "")]
+
+
 def test_nearest_equal_full_search(spark):
     vectors = np.random.default_rng(3).normal(size=(400, 8))
     vectors[50:90] = vectors[50]  # many ties

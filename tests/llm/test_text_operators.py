@@ -5,6 +5,7 @@ All texts, labels and personal data here are made up for the tests.
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,31 @@ def test_misspelt_and_inflected_words_match_the_lexicon():
     assert [automaton.match(w) for w in words] == ["own", "misspelt", "misspelt", "misspelt", None, None, "stem", None, None]
 
 
+def test_marks_outside_ascii_end_words(spark):
+    model = toxicity.ToxicityModel(("moron", "idiot"), ("idio",), (0.0,) * 6)
+    texts = ["a moron here", "moron\u2026", "a moron\u2019s day", "\u2014moron\u2014", "moron_", "\u201cmoron\u201d", "\u00abmoron\u00bb", "idiiot"]
+    documents = spark.createDataFrame([*enumerate(texts)], SCHEMA)
+    found = documents.select(toxicity.evidence(model.words, model.stems)("text").alias("e")).collect()
+    assert [(r.e.own, r.e.quoted, r.e.misspelt) for r in found] == [(1, 0, 0)] * 5 + [(0, 1, 0)] * 2 + [(0, 0, 1)]
+
+
+def test_spans_of_terms_and_identifiers_are_in_order(spark):
+    documents = spark.createDataFrame([(1, "Zarquon wrote x@y.org to Zarquon"), (2, None)], SCHEMA)
+    terms = spark.createDataFrame([("zarquon",)], "term string")
+    found = personal_data.with_personal_data(documents, terms).collect()
+    assert [[(personal_data.KINDS[s.kind], s.start, s.end) for s in r.personal_data] for r in found] == [
+        [("term", 0, 7), ("email", 14, 21), ("term", 25, 32)], []]
+
+
+def test_calibration_converges_on_nearly_separable_classes():
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(1500, 1))
+    y = (x[:, 0] + draw.normal(size=1500) * 0.03 > 0.5).astype(int)
+    inputs = np.column_stack([x, x ** 2, x ** 3, x * 1.001 + draw.normal(size=(1500, 1)) * 1e-4])
+    weights = quality._logistic(inputs, y)
+    assert (((inputs @ weights[1:] + weights[0]) > 0) == y).mean() > 0.97
+
+
 @pytest.mark.parametrize(("scores", "label", "least"), [
     (quality.quality_scores, "quality", 0.85), (toxicity.toxicity_scores, "toxic", 0.9)])
 def test_classifiers_hold_on_documents_they_did_not_learn_from(spark, tables_dir, scores, label, least):
