@@ -225,12 +225,13 @@ def with_runs(documents: DataFrame) -> DataFrame:
     """The documents with ``runs`` and ``collapsed``; columns of these names are replaced.
 
     ``runs`` lists start, period and length of every run by start and period. ``collapsed``
-    is the text without what runs repeat: each keeps its first period.
+    is the text without what runs repeat: each keeps its first period. The runs found grow
+    with the corpus, so they are joined by shuffle at any size and never broadcast.
     """
     listed = find_runs(documents).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
     listed = Staging(documents.sparkSession, "runs").keep(listed.withColumnRenamed("row", "__row"))
     names = [c for c in documents.columns if c not in ("runs", "collapsed")]
-    rows = documents.select(*names, row_key(F.col("doc_id"), F.col("text")).alias("__row")).join(listed, "__row", "left")
+    rows = documents.select(*names, row_key(F.col("doc_id"), F.col("text")).alias("__row")).join(listed.hint("merge"), "__row", "left")
     runs = F.coalesce("runs", F.array().cast(listed.schema["runs"].dataType))
     starts = F.transform("runs", lambda r: r["start"] + r["period"])
     stops = F.transform("runs", lambda r: r["start"] + r["length"])
