@@ -103,6 +103,36 @@ def test_shared_passages_are_found_inside_paragraphs(spark, prose):
     assert len(kept) == 83 and all(kept[i] == texts[i] for i in range(0, 40, 2)) and kept[200] is None
 
 
+def test_similar_paragraphs_equal_a_plain_comparison(spark, prose):
+    """Near copies at every distance, each of them compared with all earlier paragraphs."""
+    draw, lines = np.random.default_rng(5), []
+    for _ in range(40):
+        base = prose(60).split()
+        lines.append(" ".join(base))
+        for places in (*(draw.choice(60, n, replace=False) for n in (0, 1, 1, 2, 3)), range(4, 60, 10)):
+            words = list(base)
+            for at in places:
+                words[at] = prose(1) + ("q" if len(places) < 6 else "far")
+            lines.append(" ".join(words))
+    order = draw.permutation(len(lines))
+    lines = [lines[i] for i in order]
+    sets = [{" ".join(line.split()[i:i + 5]) for i in range(56)} for line in lines]
+    similar = {i for i in range(len(lines)) if any(len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) for j in range(i))}
+    documents = spark.createDataFrame([(i, f"{prose(30)}\n{line}\n{prose(30)}") for i, line in enumerate(lines)], SCHEMA)
+    found = repeated_passages.repeated_passages(documents).collect()
+    whole = {r.doc_id for r in found if r.removed and r.start_word == 30 and r.end_word == 90}
+    assert len(whole & similar) >= 0.95 * len(similar)
+    assert all(r.start_word >= 30 and r.end_word <= 90 and "far" not in lines[r.doc_id] for r in found)
+
+
+def test_exact_passages_go_up_to_their_ends(spark, prose):
+    passages = [prose(60) for _ in range(30)]
+    texts = [f"{prose(9)} {p} {prose(9)}" for p in passages for _ in range(2)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], SCHEMA)).where("removed").collect()
+    assert all(r.start_word >= 9 and r.end_word <= 69 and r.doc_id % 2 for r in found)
+    assert sum(r.end_word - r.start_word for r in found) >= 0.9 * 30 * 60
+
+
 def test_misspelt_and_inflected_words_match_the_lexicon():
     automaton = toxicity.LexiconAutomaton(("moron", "scum"), ("lowei",))
     words = ("moron", "morron", "mron", "m0ron", "maroon", "scun", "loweiung", "lowe", "")
