@@ -84,7 +84,7 @@ def test_weights_meet_tempered_margins(spark, prose):
     mixed = mixing.with_mix(documents).select("source", "lang", "mix.*").toPandas()
     assert len(mixed) == 1502 and mixed.weight.notna().all()
     for column in ("source", "lang"):
-        key = mixed[column].fillna("-").replace({"xx": "-"} if column == "lang" else {})
+        key = mixed[column].fillna("-")
         before = mixed.tokens.groupby(key).sum() / mixed.tokens.sum()
         wanted = before ** mixing.TEMPER / (before ** mixing.TEMPER).sum()
         after = (mixed.tokens * mixed.weight).groupby(key).sum() / (mixed.tokens * mixed.weight).sum()
@@ -105,3 +105,21 @@ def test_sampled_tokens_meet_the_targets(spark, prose):
         assert np.allclose(drawn.groupby(mixed[column]).sum() / drawn.sum(), wanted, atol=0.01)
     kept = mixing.sample_mix(spark, documents, "").groupBy("doc_id").count().collect()
     assert {r.doc_id: r["count"] for r in kept} == dict(mixed[mixed.copies > 0][["doc_id", "copies"]].to_numpy())
+
+
+def test_topics_follow_the_subject_and_are_balanced(spark, prose):
+    """Nine documents in ten are about one subject, in each of two made-up languages."""
+    draw = np.random.default_rng(3)
+    usual = {lang: prose(60).split() for lang in ("pt", "pl")}
+    subject = {(lang, s): prose(25).split() for lang in usual for s in range(2)}
+    rows = []
+    for i in range(1200):
+        lang, about = ("pt", "pl")[i % 2], int(i % 20 >= 18)
+        words = [*draw.choice(usual[lang], 40), *draw.choice(subject[lang, about], 40)]
+        rows.append((i, " ".join(words), lang, "web", about))
+    documents = spark.createDataFrame(rows, f"{SCHEMA}, lang string, source string, about int")
+    mixed = mixing.with_mix(documents).select("lang", "about", "mix.*").toPandas()
+    topics = mixed.groupby(["lang", "about"]).topic.agg(set)
+    assert all(topics[lang, 0].isdisjoint(topics[lang, 1]) for lang in usual)
+    weight = mixed.groupby("about").weight.mean()
+    assert weight[1] > 1.2 * weight[0]
