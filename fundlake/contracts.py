@@ -221,9 +221,15 @@ LANDING_TABLE = TableSpec(
         ("landing_uri", T.StringType()),
         ("first_fetch_id", T.LongType()),
         ("first_fetched_at", T.TimestampType()),
+        ("batch", T.StringType()),
     ),
     ("reference_month",),
 )
+# Per download: did it land its content, or was that held already?
+LANDING_WRITES_TABLE = TableSpec(
+    "landing/cvm/fund_daily_writes",
+    _schema(("fetch_id", T.LongType()), ("url", T.StringType()), ("wrote", T.BooleanType())),
+)
 CHANGES_TABLE = TableSpec(
     "control/cvm/fund_daily_changes",
     _schema(("layer", T.StringType()), ("run_id", T.StringType()), ("months", T.ArrayType(T.DateType()))),
@@ -284,14 +290,26 @@ CONFLICTS_TABLE = TableSpec(
     ("reference_month",),
 )
 
-# Landed member text, one row per line (the header is line 1), one partition per content.
+# Landed member text, one row per line (the header is line 1). Only lines of the batch that
+# the landing table names for their content count; a stopped run may have left others.
 LANDING_LINES_TABLE = TableSpec(
     "landing/cvm/fund_daily_lines",
     _schema(
         ("line_no", T.LongType()),
         ("line", T.StringType()),
-        ("reference_month", T.DateType()),
         ("sha256", T.StringType()),
+        ("batch", T.StringType()),
+        ("reference_month", T.DateType()),
     ),
-    ("reference_month", "sha256"),
+    ("reference_month",),
+)
+
+# Central-bank rates, and the raw rows that gave no value.
+RATES_TABLE = TableSpec(
+    "silver/bcb/rates",
+    _schema(("series_code", T.IntegerType()), ("ref_date", T.DateType()), ("value", T.DecimalType(20, 8))),
+)
+DROPPED_RATES_TABLE = TableSpec(
+    "control/bcb/dropped_rates",
+    _schema(("series_code", T.IntegerType()), ("data", T.StringType()), ("valor", T.StringType()), ("reason", T.StringType())),
 )

@@ -112,6 +112,12 @@ def append_new(spark: SparkSession, lake: str, spec: TableSpec, rows: DataFrame,
     return new
 
 
+def append_sorted(rows: DataFrame, lake: str, spec: TableSpec, order: list[str]) -> None:
+    """Append ``rows`` in one write, sorted in each file by ``order``; large partitions get several files."""
+    rows = conform_to(rows, spec.schema).hint("rebalance", *spec.partition_by)
+    _writer(rows.sortWithinPartitions(*spec.partition_by, *order), spec, "append").parquet(table_path(lake, spec))
+
+
 def materialize(df: DataFrame, lake: str, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the lake and read it back, cutting its lineage.
 

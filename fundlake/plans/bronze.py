@@ -10,14 +10,14 @@ A file may cover a month or a year; its rows go to the months of their own dates
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.contracts import (
-    BRONZE_SCHEMA,
     BRONZE_TABLE,
     CHANGES_TABLE,
     CHECKED_TABLE,
@@ -26,6 +26,7 @@ from fundlake.contracts import (
     FUND_DAILY_TYPES,
     LANDING_LINES_TABLE,
     LANDING_TABLE,
+    LANDING_WRITES_TABLE,
     MANIFEST_TABLE,
     FileContract,
 )
@@ -121,27 +122,44 @@ def landed_lines(report_files: DataFrame, report_lines: DataFrame, landed: DataF
         .agg(F.max("header").alias("line"))
         .select("sha256", F.lit(1).cast("bigint").alias("line_no"), "line")
     )
-    keys = landed.select("reference_month", "sha256")
+    keys = landed.select("reference_month", "sha256", "batch")
     return heads.unionByName(report_lines.select("sha256", "line_no", "line")).join(keys, "sha256")
 
 
 def land(inputs: BronzeInputs, lake: str, scope) -> DataFrame:
     """Keep each read content once per (month, sha256); the first write wins.
 
-    The lines of a content are written to its own partition before the content is
-    recorded, so a stop between the two steps is repaired by the next run.
+    All new lines are appended in one write, sorted by content so that readers skip the
+    others, under a batch name of this run. The contents are recorded with that name
+    afterwards: lines of a run that stopped in between are never read, and the next run
+    lands them again. Then each download is reported, with whether it wrote.
     """
     spark = inputs.report_files.sparkSession
+    key = ["reference_month", "sha256"]
     wanted = scope(rp.landings(inputs.replayed))
-    held = tables.read_table(spark, lake, LANDING_TABLE).select("reference_month", "sha256")
-    new = tables.materialize(wanted.join(held, ["reference_month", "sha256"], "left_anti"), lake, "landing-new")
+    held = tables.read_table(spark, lake, LANDING_TABLE).select(*key)
+    new = wanted.join(held, key, "left_anti").withColumn("batch", F.lit(uuid.uuid4().hex))
+    new = tables.materialize(new, lake, "landing-new")
     if not new.isEmpty():
         lines = landed_lines(inputs.report_files, inputs.report_lines, new)
-        tables.overwrite_partitions(lines, lake, LANDING_LINES_TABLE, new)
-        tables.append_new(spark, lake, LANDING_TABLE, new, ["reference_month", "sha256"])
+        tables.append_sorted(lines, lake, LANDING_LINES_TABLE, ["sha256", "line_no"])
+        tables.append_new(spark, lake, LANDING_TABLE, new, key)
+    first = tables.read_table(spark, lake, LANDING_TABLE).select(
+        *key, F.col("first_fetch_id").alias("fetch_id"), F.lit(True).alias("wrote"))
+    writes = scope(inputs.replayed).join(first, [*key, "fetch_id"], "left")
+    writes = writes.select("fetch_id", "url", F.coalesce("wrote", F.lit(False)).alias("wrote"))
+    tables.append_new(spark, lake, LANDING_WRITES_TABLE, writes, ["fetch_id"])
     return new
 
 
+def landed_text(spark: SparkSession, lake: str) -> DataFrame:
+    """Lines of every landed content, once each even if it landed in several months."""
+    place = F.min(F.struct("reference_month", "batch")).alias("place")
+    landed = tables.read_table(spark, lake, LANDING_TABLE).groupBy("sha256").agg(place).select("sha256", "place.*")
+    lines = tables.read_table(spark, lake, LANDING_LINES_TABLE)
+    return lines.join(landed, ["reference_month", "sha256", "batch"], "left_semi")
+
+
 def stored_checks(inputs: BronzeInputs, lake: str) -> DataFrame:
     """The lake's checked contents, after checking those that it does not know yet.
 
@@ -233,8 +251,3 @@ def read_bronze(spark, lake: str, months: list | None = None) -> DataFrame:
     """Stored bronze rows (13 columns and the shard), pruned to ``months`` when given."""
     df = tables.read_table(spark, lake, BRONZE_TABLE)
     return df.where(F.col("reference_month").isin(months)) if months else df
-
-
-def bronze_columns(df: DataFrame) -> DataFrame:
-    """The 13 declared bronze columns, in order."""
-    return df.select(*[f.name for f in BRONZE_SCHEMA.fields])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundlake.contracts import FIRST_MONTHLY_FILE, FUND_DAILY
 from fundlake.functions.months import strict_month
 from fundlake.operators import checks
+from fundlake.operators.fingerprint import member_fingerprints
 from fundlake.operators.parse import align, split_lines
 from fundlake.plans.panel import FundData, bronze_13
 from fundlake.sources import downloads as dl
@@ -75,28 +76,10 @@ FROM e
 
 
 def content_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    """SHA-256 of each content's member text (header and lines, CRLF-terminated).
-
-    The text is assembled per content with ``array_join`` over its lines sorted by
-    line number; a content is one monthly file, so the group is bounded by the
-    largest file the publisher writes.
-    """
+    """SHA-256 of each content's member text (header and lines, CRLF-terminated)."""
     d = FundData(spark, root)
     heads = d.report_files.where(F.col("header").isNotNull()).groupBy("sha256").agg(F.max("header").alias("header"))
-    lines = d.report_lines.join(heads.select("sha256"), "sha256", "left_semi")
-    per = lines.groupBy("sha256").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("ls"), F.count(F.lit(1)).alias("lines")
-    )
-    j = heads.join(per, "sha256", "left")
-    body = F.coalesce(
-        F.concat(F.array_join(F.transform("ls", lambda x: x["line"]), "\r\n"), F.lit("\r\n")), F.lit("")
-    )
-    text = F.concat(F.col("header"), F.lit("\r\n"), body)
-    return j.select(
-        "sha256",
-        F.sha2(F.encode(text, "UTF-8"), 256).alias("member_sha256"),
-        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-    )
+    return member_fingerprints(heads, d.report_lines)
 
 
 def csv_text_scan(spark: SparkSession, root: str) -> DataFrame:

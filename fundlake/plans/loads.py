@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from fundlake.contracts import (
     BRONZE_TABLE,
     DISCARD_TABLE,
-    LANDING_LINES_TABLE,
     MANIFEST_TABLE,
     SILVER_SCHEMA,
     SILVER_TABLE,
@@ -26,8 +25,9 @@ from fundlake.contracts import (
 from fundlake.functions.months import url_shard
 from fundlake.operators import replay as rp
 from fundlake.operators import tables
+from fundlake.operators.compaction import compact
 from fundlake.operators.merge import update_existing, upsert
-from fundlake.plans.bronze import BronzeInputs, read_bronze, run_bronze_ingest, write_bronze
+from fundlake.plans.bronze import BronzeInputs, landed_text, read_bronze, run_bronze_ingest, write_bronze
 from fundlake.plans.panel import FundData, bronze_13
 from fundlake.plans.silver import read_discards, read_silver, run_silver_build
 from fundlake.plans.versions import run_changes
@@ -101,7 +101,7 @@ def partition_overwrite(spark: SparkSession, root: str, month: dt.date = dt.date
 
 def landed_inputs(spark: SparkSession, lake: str) -> BronzeInputs:
     """Parsing inputs made from the landed member text alone (header is line 1)."""
-    landed = tables.read_table(spark, lake, LANDING_LINES_TABLE)
+    landed = landed_text(spark, lake)
     heads = landed.where(F.col("line_no") == 1).select("sha256", F.col("line").alias("header"))
     body = landed.where(F.col("line_no") > 1).select("sha256", "line_no", "line")
     return BronzeInputs(heads, body)
@@ -173,39 +173,13 @@ def paired_write(spark: SparkSession, root: str) -> DataFrame:
     return written_counts(spark, lake)
 
 
-def compact(spark: SparkSession, lake: str, spec: TableSpec, max_records_per_file: int = 5_000_000) -> None:
-    """Rewrite every partition of ``spec`` into as few files as its size allows.
-
-    The rows are staged first, then each partition is replaced from the stage with
-    one writer task per partition; content and partition values do not change.
-    """
-    staged = tables.materialize(tables.read_table(spark, lake, spec), lake, "compact")
-    parts = list(spec.partition_by)
-    rows = staged.repartition(*[F.col(c) for c in parts])
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*parts)
-        .parquet(tables.table_path(lake, spec))
-    )
-
-
-def file_counts(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
-    """Data files per month partition, from each row's source file."""
-    df = spark.read.schema(spec.schema).parquet(tables.table_path(lake, spec))
-    return df.select("reference_month", F.col("_metadata.file_path").alias("f")).groupBy("reference_month").agg(
-        F.count_distinct("f").alias("files")
-    )
-
-
 def compact_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Silver after its month partitions are compacted into fewer files."""
     d = FundData(spark, root)
     lake = new_lake(spark, "silver")
     load_silver(d, lake)
-    compact(spark, lake, SILVER_TABLE)
-    compact(spark, lake, DISCARD_TABLE)
+    for spec in (SILVER_TABLE, DISCARD_TABLE):
+        compact(spark, lake, spec)
     return read_silver(spark, lake).select(*SILVER_SCHEMA.fieldNames())
 
 

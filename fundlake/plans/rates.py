@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundlake.contracts import DROPPED_RATES_TABLE, RATES_TABLE
+from fundlake.operators import tables
+from fundlake.session import new_lake
 from fundlake.sources.raw import open_raw
 
 CDI = 12
@@ -48,9 +51,17 @@ def dropped_rates(raw_rates: DataFrame) -> DataFrame:
     return bad.unionByName(clash)
 
 
+def load_rates(raw_rates: DataFrame, lake: str) -> DataFrame:
+    """Write the typed values and the rows left out, each replacing what the lake held; returns the values."""
+    spark = raw_rates.sparkSession
+    for spec, rows in ((DROPPED_RATES_TABLE, dropped_rates(raw_rates)), (RATES_TABLE, rates(raw_rates))):
+        tables.conform_to(rows, spec.schema).write.mode("overwrite").parquet(tables.table_path(lake, spec))
+    return tables.read_table(spark, lake, RATES_TABLE)
+
+
 def rate_series_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated rate values."""
-    return rates(open_raw(spark, root).rate_series())
+    """Typed, deduplicated rate values; the rows left out are a table of the same lake."""
+    return load_rates(open_raw(spark, root).rate_series(), new_lake(spark, "rates"))
 
 
 # Typed, deduplicated rates in plain SQL, for tests.
@@ -80,7 +91,7 @@ def cdi_factor(rate_rows: DataFrame) -> DataFrame:
 
 def cdi_monthly_factor(spark: SparkSession, root: str) -> DataFrame:
     """The daily CDI compounded into a return per calendar month."""
-    return cdi_factor(rate_series_load(spark, root))
+    return cdi_factor(rates(open_raw(spark, root).rate_series()))
 
 
 # Monthly CDI return in plain SQL over the typed rates, for tests.
