@@ -70,7 +70,7 @@ def identifiers(text: str | None) -> list[tuple[int, int, int]]:
     found = [(start, 0, end) for start, end in _emails(text)]
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                 found.append((m.start(), 1, m.end()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -217,6 +217,10 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers and revealing terms of every document, by position."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
@@ -224,5 +228,5 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = with_personal_data(documents, terms)
     spans = F.col("personal_data")
     base = F.filter(spans, lambda s: s["kind"] < len(KINDS) - 1)
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    counts = [_count(spans, k).alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(spans).alias("spans"))

@@ -155,6 +155,15 @@ def test_spans_of_terms_and_identifiers_are_in_order(spark):
         [("term", 0, 7), ("email", 14, 21), ("term", 25, 32)], []]
 
 
+def test_identifiers_are_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    rows = [(1, "+49 30 1234567, 1.2.3.4, 5.6.7.8"), (2, "a@b.example 4111 1111 1111 1111"), (3, "1.2.3.4"), (4, None),
+            (5, f"{'0' * 5000}1.2.3.4")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.personal_data_spans(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 2, 0, 1), (2, 1, 0, 1, 0), (3, 0, 1, 0, 0), (4, 0, 0, 0, 0), (5, 0, 1, 0, 0)]
+
+
 def test_calibration_converges_on_nearly_separable_classes():
     draw = np.random.default_rng(2)
     x = draw.normal(size=(1500, 1))
