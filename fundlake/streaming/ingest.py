@@ -31,16 +31,23 @@ from fundlake.plans.silver import read_silver, run_silver_build
 from fundlake.session import new_lake
 from fundlake.sources.raw import open_raw
 
+# Size of the log's own files in one batch; the lines that they name are not counted.
+BATCH_BYTES = 64 << 20
+
 
 def log_spec(schema) -> TableSpec:
     return TableSpec("control/cvm/download_log", schema)
 
 
 def download_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The download log of ``root`` as a file stream, one file per trigger."""
+    """The download log of ``root`` as a file stream.
+
+    A batch costs much the same however few downloads it holds, as it reloads whole months,
+    so a backlog of many small files is taken in as few batches as ``BATCH_BYTES`` allows.
+    """
     path = f"{root.rstrip('/')}/report_files.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if tables.path_exists(spark, path) and _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "report_files.parquet").parquet(root)

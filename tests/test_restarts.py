@@ -16,7 +16,7 @@ from fundlake.operators import tables
 from fundlake.plans import bronze, loads, silver
 from fundlake.plans.panel import FundData
 from fundlake.session import new_lake
-from fundlake.streaming.ingest import StreamLoad
+from fundlake.streaming.ingest import StreamLoad, download_stream
 
 
 def rows(df, schema):
@@ -103,3 +103,11 @@ def test_batches_stopped_before_each_layer_give_the_same_tables(spark, data, tab
     load.handle(log.limit(0), len(batches))
     assert rows(bronze.read_bronze(spark, lake), BRONZE_SCHEMA) == expected[0]
     assert rows(silver.read_silver(spark, lake), SILVER_SCHEMA) == expected[1]
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    spark.range(60).repartition(6).write.parquet(f"{tmp_path}/report_files.parquet")
+    sizes = []
+    query = download_stream(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [60]
