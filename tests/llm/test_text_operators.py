@@ -89,6 +89,19 @@ def test_short_repeated_sequences_go_in_full(spark, prose):
     assert rows[21].text == texts[21] and rows[22].text == texts[22]
 
 
+def test_equal_passages_of_lines_are_cut_into_equal_chunks(spark, prose):
+    passage = [prose(5) for _ in range(40)]
+    texts = ["\n".join([*(prose(4) for _ in range(n)), *passage, prose(4)]) for n in (1, 6)]
+    rows = spark.createDataFrame([*enumerate(texts), (2, "one"), (3, ""), (4, None)], SCHEMA)
+    chunks = {r.doc_id: r.c for r in rows.select("doc_id", repeated_lines.line_chunks(F.col("text")).alias("c")).collect()}
+    held = [{c.chunk for c in chunks[i]} for i in (0, 1)]
+    assert len(held[0] & held[1]) >= len(held[0]) - 3 >= 3
+    for i, text in enumerate(texts):
+        pairs = [(p["at"], p["until"]) for c in chunks[i] for p in c.pairs]
+        assert pairs == [(n, n + 1) for n in range(text.count("\n"))]
+    assert chunks[2] == chunks[3] == [] and chunks[4] is None
+
+
 def test_shared_passages_are_found_inside_paragraphs(spark, prose):
     texts = []
     for _ in range(20):
