@@ -8,14 +8,14 @@ on a document's id and text, so a repeated run gives the same sample.
 
 Sources and languages are those that the documents name; a missing one is a group of its
 own. Documents carry no topic, so topics are groups of documents with like words: k-means
-over the words of a bounded sample, taken relative to the usual words of each document's
-language, so that a topic is not just a language. Every document then belongs to the
-nearest topic. A null or blank text counts as one token, so that it keeps a weight.
+over the words of all documents, taken relative to the usual words of each document's
+language, so that a topic is not just a language. A bounded sample only decides where the
+groups begin. Every document then belongs to the nearest topic. A null or blank text counts as one token, so that it keeps a weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,9 +29,13 @@ from fundlake.llm.staging import Staging, read
 
 TOPICS = 8
 WORD_BUCKETS = 512
-# Documents that topics are fitted on, in expectation.
-TOPIC_DOCUMENTS = 3000
-# Smaller groups of the sample are no topics, or a few odd documents would be copied many times.
+# Documents on which the first centres are chosen, in expectation.
+SEED_DOCUMENTS = 3000
+# Passes over all documents for each number of groups, unless no centre moves further than this.
+PASSES, LEAST_MOVE = 8, 5e-3
+# Vectors are summed as whole numbers of this fraction, so their order makes no difference.
+FRACTION = 1 << 20
+# Smaller groups of documents are no topics, or a few odd documents would be copied many times.
 LEAST_TOPIC = 0.02
 # A language's usual words start from those of all languages, which count as so many documents.
 LANGUAGE_PRIOR = 10
@@ -81,8 +85,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
 
 
-def _centres(points: np.ndarray) -> np.ndarray:
-    """Centres of k-means: many groups begun with points far apart, of which the largest stay."""
+def _seeds(points: np.ndarray) -> np.ndarray:
+    """First centres: k-means of many groups, begun with points far apart."""
     draw = np.random.default_rng(7)
     centres = points[:1]
     while len(centres) < 4 * TOPICS:
@@ -90,41 +94,90 @@ def _centres(points: np.ndarray) -> np.ndarray:
         if apart.sum() < 1e-9:
             break
         centres = np.concatenate([centres, points[draw.choice(len(points), 1, p=apart / apart.sum())]])
+    for _ in range(15):
+        own = _nearest(points, centres)
+        centres = np.stack([points[own == i].mean(0) if (own == i).any() else c for i, c in enumerate(centres)])
+    return centres
+
+
+def _means(rows: DataFrame, place: Callable[[np.ndarray, pd.Series], tuple]) -> dict[str, tuple[int, np.ndarray]]:
+    """Size and mean of each group of all ``rows``; ``place`` gives their groups and vectors."""
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for batch in batches:
+            if len(batch):
+                groups, vectors = place(_vectors(batch["features"]), batch["__language"])
+                numbers, names = pd.factorize(groups)
+                own = (numbers == np.arange(len(names))[:, None]).astype(float)
+                whole = np.column_stack([np.ones(len(batch)), np.rint(vectors * float(FRACTION))])
+                for name, total in zip(names, own @ whole, strict=True):
+                    totals[name] = totals.get(name, 0) + total
+        yield pd.DataFrame({"name": [str(name) for name in totals], "total": [total.tobytes() for total in totals.values()]})
+
+    def joined(parts: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(part) for part in parts["total"]], axis=0)
+        return pd.DataFrame({"name": parts["name"][:1], "total": [total.tobytes()]})
+
+    schema = "name string, total binary"
+    sums = rows.mapInPandas(summed, schema).groupBy("name").applyInPandas(joined, schema).collect()
+    totals = {r["name"]: np.frombuffer(r["total"]) for r in sums}
+    return {name: (int(t[0]), (t[1:] / (t[0] * FRACTION)).astype(np.float32)) for name, t in sorted(totals.items())}
+
+
+def _vectors(features: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(features), np.float32).reshape(-1, WORD_BUCKETS)
+
+
+def _centres(rows: DataFrame, model: TopicModel) -> np.ndarray:
+    """Centres of k-means over all ``rows``, begun with those of ``model``, of which the largest stay."""
+    centres = model.centres
     for _ in range(2):
-        for _ in range(15):
-            own = _nearest(points, centres)
-            centres = np.stack([points[own == i].mean(0) if (own == i).any() else c for i, c in enumerate(centres)])
-        sizes = np.bincount(_nearest(points, centres), minlength=len(centres))
+        for _ in range(PASSES):
+
+            def place(features: np.ndarray, languages: pd.Series, now=centres) -> tuple:
+                points = model.points(features, languages)
+                return _nearest(points, now), points
+
+            groups = _means(rows, place)
+            before, centres = centres, np.stack([groups[str(i)][1] if str(i) in groups else c for i, c in enumerate(centres)])
+            if np.linalg.norm(centres - before, axis=1).max() < LEAST_MOVE:
+                break
+        sizes = np.array([groups[str(i)][0] if str(i) in groups else 0 for i in range(len(centres))])
         largest = np.argsort(-sizes, kind="stable")[:TOPICS]
-        centres = centres[largest[sizes[largest] >= min(LEAST_TOPIC * len(points), sizes.max())]]
+        centres = centres[largest[sizes[largest] >= min(LEAST_TOPIC * sizes.sum(), sizes.max())]]
     return centres
 
 
-def fit_topics(documents: DataFrame) -> TopicModel:
-    """Topics of a sample of ``documents``, which have the columns __language and text."""
+def fit_topics(documents: DataFrame, staging: Staging) -> TopicModel:
+    """Topics of all ``documents``, which have the columns __language and text."""
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(word_features(texts)))
+        return pd.Series([row.tobytes() for row in word_features(texts)], dtype=object)
 
     written = documents.where(F.length(F.trim("text")) > 0)
-    share = TOPIC_DOCUMENTS / max(1, written.count())
     place = F.xxhash64(*[c for c in ("doc_id",) if c in documents.columns], "text", F.lit("topic"))
-    chosen = written.where(F.pmod(place, F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
-    rows = chosen.select(place.alias("place"), "__language", features("text").alias("features")).toPandas().sort_values("place")
-    if not len(rows):
+    rows = staging.keep(written.select(place.alias("place"), "__language", features("text").alias("features")))
+    held = _means(rows, lambda counts, _: (np.zeros(len(counts), int), counts > 0))
+    if not held:
         nothing = np.zeros(WORD_BUCKETS, np.float32)
         return TopicModel(nothing, nothing, {}, nothing[None])
-    counts = np.stack(rows["features"]).astype(np.float32)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32)
-    scaled = _unit(counts * weights)
-    usual = scaled.mean(0)
-    by_language = {}
-    for name in rows["__language"].unique():
-        own = scaled[(rows["__language"] == name).to_numpy()]
-        by_language[name] = (own.sum(0) + LANGUAGE_PRIOR * usual) / (len(own) + LANGUAGE_PRIOR)
+    number, share = held["0"]
+    weights = np.log((1 + number) / (1 + share * number)).astype(np.float32)
+    languages = _means(rows, lambda counts, names: (names, _unit(counts * weights)))
+    usual = (sum(n * mean for n, mean in languages.values()) / number).astype(np.float32)
+    by_language = {name: (n * mean + LANGUAGE_PRIOR * usual) / (n + LANGUAGE_PRIOR) for name, (n, mean) in languages.items()}
+
+    drawn = rows.where(F.pmod("place", F.lit(1 << 30)) < int(min(1.0, SEED_DOCUMENTS / number) * (1 << 30)))
+    drawn = drawn.toPandas().sort_values("place")
+    if not len(drawn):
+        drawn = rows.orderBy("place").limit(1).toPandas()
     model = TopicModel(weights, usual, by_language, np.zeros((1, WORD_BUCKETS), np.float32))
-    return TopicModel(weights, usual, by_language, _centres(model.points(counts, rows["__language"])))
+    seeds = _seeds(model.points(_vectors(drawn["features"]), drawn["__language"]))
+    model = TopicModel(weights, usual, by_language, _centres(rows, TopicModel(weights, usual, by_language, seeds)))
+    staging.drop(rows)
+    return model
 
 
 def _measure(model: TopicModel):
@@ -215,7 +268,7 @@ def with_mix(documents: DataFrame, temper: float = TEMPER, keep: float = KEEP_TO
     staging = Staging(documents.sparkSession, "mix")
     named = documents.withColumns({
         key: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("")) for key, name in (("__source", "source"), ("__language", "lang"))})
-    measure = _measure(fit_topics(named))
+    measure = _measure(fit_topics(named, staging))
     measured = named.withColumn("__measure", measure("text", "__language")).withColumn("__topic", F.col("__measure.topic"))
     cells = staging.keep(measured.groupBy(*CELL).agg(F.sum("__measure.tokens").alias("tokens")))
     weights = _cell_weights(cells, temper, staging)

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fundlake.llm import mixing, neighbours, sharding, similar_documents
+from fundlake.llm.staging import Staging
 
 SCHEMA = "doc_id long, text string"
 
@@ -123,3 +125,17 @@ def test_topics_follow_the_subject_and_are_balanced(spark, prose):
     assert all(topics[lang, 0].isdisjoint(topics[lang, 1]) for lang in usual)
     weight = mixed.groupby("about").weight.mean()
     assert weight[1] > 1.2 * weight[0]
+
+
+def test_topics_are_fitted_on_every_document(spark, prose, monkeypatch):
+    """Few documents choose the first centres, but all of them are counted."""
+    monkeypatch.setattr(mixing, "SEED_DOCUMENTS", 20)
+    texts = [prose(30) for _ in range(400)]
+    documents = spark.createDataFrame([(i, t, "=pt" if i % 4 else "=pl") for i, t in enumerate(texts)], "doc_id long, text string, __language string")
+    model = mixing.fit_topics(documents, Staging(spark, "test"))
+    counts = mixing.word_features(pd.Series(texts))
+    assert np.allclose(model.weights, np.log(401 / (1 + (counts > 0).sum(0))), atol=1e-4)
+    scaled = counts * model.weights
+    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
+    assert np.allclose(model.usual, scaled.mean(0), atol=1e-4)
+    assert np.allclose(model.by_language["=pl"], (scaled[::4].sum(0) + 10 * scaled.mean(0)) / 110, atol=1e-4)
