@@ -116,6 +116,20 @@ def test_shared_passages_are_found_inside_paragraphs(spark, prose):
     assert len(kept) == 83 and all(kept[i] == texts[i] for i in range(0, 40, 2)) and kept[200] is None
 
 
+def test_unlike_windows_do_not_hide_similar_ones(spark, prose):
+    """Earlier documents begin like the shared passages, but are not similar to them."""
+    passages = [prose(34) for _ in range(60)]
+    rows = [(1000 * side + i, f"{prose(30)} {p} {prose(30)}") for i, p in enumerate(passages) for side in (1, 2)]
+    unlike = [(100 * k + i, f"{prose(30)} {' '.join(p.split()[k:k + 20])} {prose(50)}") for i, p in enumerate(passages) for k in range(0, 9, 2)]
+
+    def removed(rows):
+        found = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("removed").collect()
+        return {r.doc_id for r in found}
+
+    alone = removed(rows)
+    assert len(alone) >= 40 and removed([*unlike, *rows]) == alone
+
+
 def test_similar_paragraphs_equal_a_plain_comparison(spark, prose):
     """Near copies at every distance, each of them compared with all earlier paragraphs."""
     draw, lines = np.random.default_rng(5), []
