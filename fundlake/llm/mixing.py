@@ -113,7 +113,8 @@ def _means(rows: DataFrame, place: Callable[[np.ndarray, pd.Series], tuple]) ->
                 whole = np.column_stack([np.ones(len(batch)), np.rint(vectors * float(FRACTION))])
                 for name, total in zip(names, own @ whole, strict=True):
                     totals[name] = totals.get(name, 0) + total
-        yield pd.DataFrame({"name": [str(name) for name in totals], "total": [total.tobytes() for total in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"name": [str(name) for name in totals], "total": [total.tobytes() for total in totals.values()]})
 
     def joined(parts: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(part) for part in parts["total"]], axis=0)
