@@ -6,6 +6,7 @@ All texts, labels and personal data here are made up for the tests.
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,23 @@ def test_similar_paragraphs_equal_a_plain_comparison(spark, prose):
     assert all(r.start_word >= 30 and r.end_word <= 90 and "far" not in lines[r.doc_id] for r in found)
 
 
+def test_only_pairs_that_may_be_similar_are_compared(spark):
+    """One band holds many unlike sets of hashes beside similar ones at every distance."""
+    draw, sets = np.random.default_rng(3), []
+    for _ in range(30):
+        base = draw.integers(0, 1 << 32, 60, np.uint32)
+        sets += [np.unique(np.concatenate([base[n:], draw.integers(0, 1 << 32, n, np.uint32)])) for n in (0, 3, 6, 7, 30)]
+    places = [{"doc_id": i, "row": 0, "start_word": 0, "end_word": 64} for i in range(len(sets))]
+    rows = pa.table({"band": [1] * len(sets), "place": pa.array(places, pa.struct([("doc_id", pa.int64()), ("row", pa.int64()), ("start_word", pa.int32()), ("end_word", pa.int32())])),
+                     "sketch": repeated_passages._sketches(sets), "hashes": pa.array([s.tobytes() for s in sets], pa.binary())})
+    rest = spark.createDataFrame(rows)
+    compared = {(r.a, r.b) for r in repeated_passages._pairs(rest, repeated_passages._leaders(rest, len(sets))).selectExpr("first.doc_id a", "place.doc_id b").collect()}
+    share = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    similar = {(i, j) for j in range(len(sets)) for i in range(j) if share(sets[i], sets[j]) >= 0.8}
+    assert len(similar) >= 90 and similar <= compared
+    assert len(compared) <= 2 * len(similar)
+
+
 def test_exact_passages_go_up_to_their_ends(spark, prose):
     passages = [prose(60) for _ in range(30)]
     texts = [f"{prose(9)} {p} {prose(9)}" for p in passages for _ in range(2)]
