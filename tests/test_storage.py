@@ -13,7 +13,7 @@ from fundlake.contracts import (
     RATES_TABLE,
     TableSpec,
 )
-from fundlake.operators import tables
+from fundlake.operators import checks, tables
 from fundlake.operators.compaction import compact, partition_files
 from fundlake.operators.fingerprint import member_fingerprints
 from fundlake.plans import bronze, rates
@@ -95,3 +95,19 @@ def test_dropped_rates_are_stored_with_their_reason(spark):
         ("03/01/2024", "conflicting repeat"), ("03/01/2024", "conflicting repeat"),
         ("05/01/2024", "unparsable"), ("2024-01-04", "unparsable")]
     assert tables.read_table(spark, lake, RATES_TABLE).first()["value"] is not None
+
+
+def test_lines_are_judged_without_sorting_them(spark, capsys):
+    """Only the groups of equal faults may be sorted; the first fault of a content is still found."""
+    good = line("2024-01-02")
+    faulty = [good, line("2024-01-03", quota="x"), line("", quota="y"), line("2024-01-04", assets="")]
+    files, lines = published(spark, ("202401", "whole", 1, [good] * 3), ("202402", "broken", 2, faulty))
+    stats = checks.content_stats(checks.checked_lines(files, lines))
+    stats.explain()
+    aggregates = [text for text in capsys.readouterr().out.splitlines() if "Aggregate(" in text and "fault#" in text]
+    assert "HashAggregate" in aggregates[-1]
+    found = {r.sha256: r for r in stats.collect()}
+    assert (found["whole"].lines, found["whole"].fault) == (3, None)
+    fault = found["broken"].fault
+    assert (found["broken"].lines, found["broken"].empty_lines, found["broken"].format_lines) == (4, 2, 2)
+    assert (fault.line_no, fault.rule, fault.canonical, fault.text) == (4, "empty_value", "dt_comptc", None)
