@@ -102,3 +102,8 @@ def test_every_key_keeps_exactly_one_row_unless_it_conflicts(spark):
             assert outs == ["kept", "superseded_by_class_report"], key
         else:
             assert outs == ["conflict", "conflict"], key
+
+
+def test_rows_are_sorted_once_for_their_labels(spark, capsys):
+    dedup.labelled(spark.createDataFrame([row("1", None, "FI", "5", "a")], SCHEMA)).explain()
+    assert capsys.readouterr().out.count(" Sort [") == 1
