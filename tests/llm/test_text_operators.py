@@ -235,3 +235,15 @@ def test_empty_tables_and_missing_labels(spark):
     assert toxicity.with_toxicity(empty, toxicity.fit_toxicity(empty, labels)).count() == 0
     assert repeated_lines.remove_repeated_lines(empty).count() == 0
     assert repeated_passages.repeated_passages(empty).count() == 0
+
+
+def test_paragraphs_are_dealt_only_to_bands_that_others_share(spark):
+    place = "named_struct('doc_id', id, 'row', id, 'start_word', 0, 'end_word', 20)"
+    sketch = "named_struct('size', 16, 'odd0', 0L, 'odd1', 0L, 'odd2', 0L, 'odd3', 0L)"
+    # Bands are spread over all numbers, as hashes are; the first one of each paragraph is shared by three.
+    bands = "array(xxhash64(id div 3), xxhash64(id, 1), xxhash64(id, 2), xxhash64(id, 3))"
+    staging = Staging(spark, "dealt")
+    paragraphs = staging.keep(spark.range(30).selectExpr(
+        f"{place} as place", f"{bands} as bands", f"{sketch} as sketch", "cast('' as binary) as hashes"))
+    dealt = repeated_passages._dealt(paragraphs, staging)
+    assert sorted(r["place"].doc_id for r in dealt.collect()) == list(range(30))
