@@ -1,10 +1,14 @@
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.contracts import DISCARD_EXACT, DISCARD_SUPERSEDED
-from fundlake.operators import dedup
+from fundlake.operators import dedup, tables
+from fundlake.plans import silver
+from fundlake.session import new_lake
 
 SCHEMA = T.StructType(
     [
@@ -107,3 +111,30 @@ def test_every_key_keeps_exactly_one_row_unless_it_conflicts(spark):
 def test_rows_are_sorted_once_for_their_labels(spark, capsys):
     dedup.labelled(spark.createDataFrame([row("1", None, "FI", "5", "a")], SCHEMA)).explain()
     assert capsys.readouterr().out.count(" Sort [") == 1
+
+
+def test_only_rows_of_repeated_keys_are_sorted_and_stored(spark, monkeypatch):
+    cnpj = "{:014d}".format
+    reports = [row(cnpj(i), None, "FI", "10.00", "") for i in range(20)]
+    reports += [row(cnpj(3), None, "CLASSES - FIF", "11.00", ""), row(cnpj(4), None, "FI", "10.00", ""), row(cnpj(5), None, "FI", "12.00", "")]
+    panel = spark.createDataFrame(reports, SCHEMA).drop("tag").withColumns(
+        {"net_flow": F.lit(0), "reference_month": F.lit(DAY.replace(day=1)), "source_sha256": F.lit("x"), "shard": F.lit("s001")})
+    stored = {}
+
+    def materialize(df, lake, label):
+        kept = tables.materialize(df, lake, label)
+        stored[label] = kept.count()
+        return kept
+
+    def resolved():
+        inputs = silver.SilverInputs(panel, new_lake(spark, "silver"))
+        inputs.conformed = panel
+        columns = sorted(set(inputs.labelled.columns))
+        return sorted(map(str, inputs.labelled.select(*columns).collect()))
+
+    monkeypatch.setattr(silver, "tables", SimpleNamespace(materialize=materialize))
+    few = resolved()
+    assert (len(few), stored["repeated-keys"], stored["labelled"]) == (23, 3, 6)
+    monkeypatch.setattr(silver, "SENT_KEYS", 0)
+    assert resolved() == few
+    assert stored["labelled"] == 23
