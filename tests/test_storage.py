@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fundlake.contracts import (
     DROPPED_RATES_TABLE,
+    FUND_DAILY,
+    FUND_DAILY_TYPES,
     LANDING_LINES_TABLE,
     LANDING_TABLE,
     LANDING_WRITES_TABLE,
@@ -16,8 +18,10 @@ from fundlake.contracts import (
 from fundlake.operators import checks, tables
 from fundlake.operators.compaction import compact, partition_files
 from fundlake.operators.fingerprint import member_fingerprints
-from fundlake.plans import bronze, rates
+from fundlake.operators.parse import is_sound, split_lines
+from fundlake.plans import bronze, rates, versions
 from fundlake.session import new_lake
+from fundlake.sources.downloads import contents
 from tests.reports import line, published
 
 
@@ -111,3 +115,27 @@ def test_lines_are_judged_without_sorting_them(spark, capsys):
     fault = found["broken"].fault
     assert (found["broken"].lines, found["broken"].empty_lines, found["broken"].format_lines) == (4, 2, 2)
     assert (fault.line_no, fault.rule, fault.canonical, fault.text) == (4, "empty_value", "dt_comptc", None)
+
+
+def test_only_lines_without_a_fault_match_the_sound_pattern(spark):
+    """Rare but right values may miss the pattern; they are then looked at one by one and pass."""
+    right = [line("2024-01-31"), line("2024-02-29"), line("2024-04-30"), line("2024-01-02", quota="1." + "0" * 12)]
+    wrong = [line("2024-02-30"), line("2023-02-29"), line("2024-04-31"), line("2024-13-01"), line("2024-01-02", quota="1." + "0" * 13),
+             line("2024-01-02", assets="9" * 37), line("2024-01-02", quota=""), line("2024-01-02") + ";", line("2024-01-02\n")]
+    files, lines = published(spark, *[("202401", f"{i}", i + 1, [text]) for i, text in enumerate(right + wrong)])
+    split = split_lines(lines, contents(files))
+    sound = {r.sha256 for r in split.where(is_sound(FUND_DAILY, FUND_DAILY_TYPES)).collect()}
+    assert sound == {"0", "2", "3"}
+    faults = {r.sha256: r.ragged_lines + r.empty_lines + r.format_lines + r.cast_lines for r in checks.content_stats(split).collect()}
+    assert [faults[str(i)] > 0 for i in range(len(right + wrong))] == [False] * len(right) + [True] * len(wrong)
+
+
+def test_landing_does_not_count_repeated_report_keys(spark, tmp_path, monkeypatch):
+    def count(*_):
+        raise AssertionError("landing needs no report keys")
+
+    files, lines = published(spark, ("202401", "whole", 1, [line("2024-01-02")]))
+    files.write.parquet(f"{tmp_path}/report_files.parquet")
+    lines.write.parquet(f"{tmp_path}/report_lines.parquet")
+    monkeypatch.setattr(checks, "raw_duplicate_rows", count)
+    assert [r.sha256 for r in versions.landing_write_once(spark, str(tmp_path)).collect()] == ["whole"]
