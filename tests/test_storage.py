@@ -19,7 +19,7 @@ from fundlake.operators import checks, tables
 from fundlake.operators.compaction import compact, partition_files
 from fundlake.operators.fingerprint import member_fingerprints
 from fundlake.operators.parse import is_sound, split_lines
-from fundlake.plans import bronze, rates, versions
+from fundlake.plans import bronze, loads, rates, versions
 from fundlake.session import new_lake
 from fundlake.sources.downloads import contents
 from tests.reports import line, published
@@ -139,3 +139,23 @@ def test_landing_does_not_count_repeated_report_keys(spark, tmp_path, monkeypatc
     lines.write.parquet(f"{tmp_path}/report_lines.parquet")
     monkeypatch.setattr(checks, "raw_duplicate_rows", count)
     assert [r.sha256 for r in versions.landing_write_once(spark, str(tmp_path)).collect()] == ["whole"]
+
+
+def test_lines_of_other_contents_are_left_out_before_they_are_split(spark, capsys):
+    files, lines = published(spark, ("202401", "old", 1, [line("2024-01-02")]), ("202401", "new", 2, [line("2024-01-03")] * 2))
+    inputs = bronze.BronzeInputs(files, lines)
+    versions = spark.createDataFrame([("new", "s000", 1)], "sha256 string, shard string, layout_version int")
+    rows = inputs.rows_of(versions)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("split(line") < plan.index("LeftSemi")  # What runs first stands last.
+    assert [r.source_sha256 for r in rows.collect()] == ["new"] * 2
+
+
+def test_landed_headers_are_read_apart_from_the_lines(spark):
+    files, lines = published(spark, ("202401", "one", 1, [line("2024-01-02")] * 3))
+    lake = new_lake(spark, "landed")
+    bronze.land(bronze.BronzeInputs(files, lines), lake, lambda df: df)
+    landed = loads.landed_inputs(spark, lake)
+    assert not [f for f in landed.report_files.inputFiles() if LANDING_LINES_TABLE.path in f]
+    assert (landed.report_files.count(), landed.report_lines.count()) == (1, 3)
