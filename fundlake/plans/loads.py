@@ -104,7 +104,7 @@ def landed_inputs(spark: SparkSession, lake: str) -> BronzeInputs:
     landed = landed_text(spark, lake)
     heads = landed.where(F.col("line_no") == 1).select("sha256", F.col("line").alias("header"))
     body = landed.where(F.col("line_no") > 1).select("sha256", "line_no", "line")
-    return BronzeInputs(heads, body)
+    return BronzeInputs(tables.materialize(heads, lake, "landed-headers"), body)
 
 
 def rebuild_from_landing(spark: SparkSession, lake: str, run_id: str = "rebuild") -> DataFrame:
