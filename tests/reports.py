@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fundlake.contracts import FUND_DAILY
 
 FILES = ("fetch_id long, url string, etag string, last_modified timestamp, size_bytes long, bytes_received long, "
@@ -28,3 +30,14 @@ def published(spark, *downloads):
         lines[content] = text
     rows = [(content, n, t) for content, text in lines.items() for n, t in enumerate(text, 2)]
     return spark.createDataFrame(files, FILES), spark.createDataFrame(rows, LINES)
+
+
+def counted(rows, column):
+    """The same rows, and a counter of how many of them are computed, each time anew."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passes(_):
+        seen.add(1)
+        return True
+
+    return rows.where(F.udf(passes, "boolean")(column)), seen

@@ -117,6 +117,17 @@ def test_lines_are_judged_without_sorting_them(spark, capsys):
     assert (fault.line_no, fault.rule, fault.canonical, fault.text) == (4, "empty_value", "dt_comptc", None)
 
 
+def test_lines_are_read_once_to_judge_them(spark, tmp_path, capsys):
+    texts = [line("2024-01-02")] * 3 + [line("2024-01-03", quota="x")] * 2 + [line("2024-01-04") + ";"]
+    files, lines = published(spark, ("202401", "broken", 1, texts))
+    lines.write.parquet(f"{tmp_path}/lines")
+    stats = checks.content_stats(split_lines(spark.read.parquet(f"{tmp_path}/lines"), contents(files)))
+    stats.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    found = stats.first()
+    assert (found.lines, found.format_lines, found.ragged_lines, found.fault.line_no) == (6, 2, 1, 5)
+
+
 def test_only_lines_without_a_fault_match_the_sound_pattern(spark):
     """Rare but right values may miss the pattern; they are then looked at one by one and pass."""
     right = [line("2024-01-31"), line("2024-02-29"), line("2024-04-30"), line("2024-01-02", quota="1." + "0" * 12)]

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from fundlake.contracts import TableSpec, _schema
 from fundlake.operators import merge, tables
 from fundlake.session import new_lake
+from tests.reports import counted
 
 SPEC = TableSpec("t/rows", _schema(("k", T.StringType()), ("v", T.LongType()), ("note", T.StringType()),
                                    ("month", T.DateType())), ("month",))
@@ -45,6 +46,15 @@ def test_empty_write_clears_the_partition(spark):
     assert got == ["b"]
 
 
+def test_rows_of_known_partitions_are_computed_once(spark):
+    lake = new_lake(spark, "t")
+    tables.overwrite_partitions(frame(spark, [("a", 1, None, JAN), ("b", 2, None, FEB)]), lake, SPEC, months(spark, [JAN, FEB]))
+    rows, seen = counted(frame(spark, [("c", 3, None, JAN), ("d", 4, None, JAN)]), "k")
+    tables.overwrite_partitions(rows, lake, SPEC, months(spark, [JAN, FEB]), months(spark, [JAN]))
+    assert seen.value == 2
+    assert sorted(r["k"] for r in tables.read_table(spark, lake, SPEC).collect()) == ["c", "d"]
+
+
 def test_rows_outside_the_targets_are_rejected(spark):
     lake = new_lake(spark, "t")
     with pytest.raises(ValueError):
