@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from fundlake.contracts import BRONZE_TABLE, DISCARD_TABLE, FAILURES_TABLE, FUND_DEDUP, FUND_YEARLY, SILVER_REPORT_TABLE, SILVER_TABLE
 from fundlake.operators import tables
 from fundlake.plans import history
-from fundlake.plans.bronze import BronzeInputs, read_bronze
+from fundlake.plans.bronze import BronzeInputs, read_bronze, write_versions
 from fundlake.plans.panel import FundData, staged_silver
 from fundlake.plans.silver import run_silver_build
 from fundlake.session import new_lake
-from tests.reports import day, line, published
+from tests.reports import counted, day, line, published
 
 D = dt.date
 
@@ -50,6 +50,20 @@ def test_months_of_a_yearly_file_pass_or_fail_alone(spark):
     assert [(r.sha256, r.failure) for r in tables.read_table(spark, lake, FAILURES_TABLE).collect()] == [("next-year", "date outside the year")]
 
 
+def test_first_load_of_a_yearly_file_takes_its_lines_apart_once(spark):
+    """A later version may lack a month, whose rows then go."""
+    lake = new_lake(spark, "yearly")
+    first = ("2020", "first", 2, [line("2020-01-02"), line("2020-02-03"), line("2020-02-04")])
+    second = ("2020", "second", 3, [line("2020-02-03")])
+    for downloads, months in (([first], [1, 2, 2]), ([first, second], [2])):
+        files, lines = published(spark, *downloads)
+        versions = tables.materialize(BronzeInputs(files, lines, FUND_YEARLY).latest_valid, lake, "versions")
+        lines, seen = counted(lines, "line")
+        write_versions(BronzeInputs(files, lines, FUND_YEARLY), lake, versions, downloads[-1][1])
+        assert sorted(r.reference_month.month for r in read_bronze(spark, lake).collect()) == months
+        assert seen.value == 3 or len(downloads) == 2
+
+
 def test_full_panel_holds_the_monthly_one(spark, tables_dir):
     data = FundData(spark, tables_dir)
     full, monthly = data.full_silver.kept, data.silver.kept
